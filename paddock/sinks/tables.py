@@ -18,6 +18,11 @@ from pyspark.sql import functions as F
 from paddock.lake import session_settings
 
 DYNAMIC = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
+# A partitioned write costs per output folder, not per byte: keep one write
+# task per shuffle partition instead of letting adaptive execution merge small
+# partitions into a few tasks that would write thousands of folders serially.
+# Skewed partition values are still split across tasks.
+SPREAD_WRITES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def _rebalanced(df: DataFrame, by: list[str]) -> DataFrame:
@@ -40,7 +45,8 @@ def write_table(df: DataFrame, name: str, mode: str = "overwrite",
     writer = _rebalanced(df, partition_by or []).write.mode(mode).format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+    with session_settings(df.sparkSession, SPREAD_WRITES if partition_by else {}):
+        writer.saveAsTable(name)
 
 
 def write_table_external(df: DataFrame, name: str, path: str, mode: str = "overwrite") -> None:
@@ -71,7 +77,7 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, name: str,
         return
     target = table_columns(spark, name)
     rows = _rebalanced(align_columns(df, target), partition_by)
-    with session_settings(spark, DYNAMIC):
+    with session_settings(spark, {**DYNAMIC, **SPREAD_WRITES}):
         rows.write.insertInto(name, overwrite=True)
 
 
@@ -97,7 +103,8 @@ def drop_partitions_and_append(spark: SparkSession, df: DataFrame, name: str,
         specs = ", ".join(f"PARTITION ({partition_by} = {_sql_literal(k)})" for k in keys)
         spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {specs}")
     target = table_columns(spark, name)
-    _rebalanced(align_columns(df, target), [partition_by]).write.insertInto(name)
+    with session_settings(spark, SPREAD_WRITES):
+        _rebalanced(align_columns(df, target), [partition_by]).write.insertInto(name)
 
 
 def _sql_literal(value) -> str:
