@@ -37,8 +37,11 @@ def read_delivery(spark: SparkSession, dataset: Dataset, raw_root: str, file_dat
 
 
 def ingest(spark: SparkSession, lake: Lake, name: str, raw_root: str, file_date: str,
-           data_source: str = "") -> None:
-    """Load one dataset of one delivery into its processed table."""
+           data_source: str = "") -> DataFrame:
+    """Load one dataset of one delivery into its processed table.
+
+    Returns the delivery's conformed rows (a lazy read of its raw files).
+    """
     if not file_date:
         raise ValueError("a file date is required")
     dataset = DATASETS[name]
@@ -49,6 +52,7 @@ def ingest(spark: SparkSession, lake: Lake, name: str, raw_root: str, file_date:
         overwrite_partitions(spark, rows, table, partitions)
     else:
         write_table(rows, table, "overwrite", partitions or None)
+    return rows
 
 
 def loaded_table(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
@@ -80,18 +84,29 @@ def ingest_batch(spark: SparkSession, lake: Lake, raw_root: str, file_date: str,
                  data_source: str = "") -> DataFrame:
     """Load all eight datasets of one delivery; report the rows each load read.
 
-    The count of a dataset is its table's rows stamped with this delivery's
-    date, which are exactly the rows read (a fact delivery replaces its races
-    whole).  A dataset without rows in the delivery reports 0.
+    The counts come from the delivery's own files, so their cost follows the
+    size of the delivery, not of the tables.  A dataset without rows in the
+    delivery reports 0 and leaves its fact table unchanged.
     """
+    return _counts(spark, load_delivery(spark, lake, raw_root, file_date, data_source))
+
+
+def load_delivery(spark: SparkSession, lake: Lake, raw_root: str, file_date: str,
+                  data_source: str = "") -> dict[str, DataFrame]:
+    """Run the eight loads of one delivery; returns each dataset's delivered rows."""
     if not file_date:
         raise ValueError("a file date is required")
-    for name in DATASETS:
-        ingest(spark, lake, name, raw_root, file_date, data_source)
-    return _counts(spark, {
-        n: spark.table(lake.table(n)).filter(F.col("file_date") == F.lit(file_date))
-        for n in DATASETS
-    })
+    return {name: ingest(spark, lake, name, raw_root, file_date, data_source)
+            for name in DATASETS}
+
+
+def apply_delivery(spark: SparkSession, lake: Lake, raw_root: str, file_date: str,
+                   data_source: str = "") -> dict[str, DataFrame]:
+    """Load a delivery, rebuild its races in race_results and refresh its seasons."""
+    delivered = load_delivery(spark, lake, raw_root, file_date, data_source)
+    rows = refresh_race_results(spark, lake, file_date, delivered["results"])
+    refresh_standings(spark, lake, file_date, seasons=rows)
+    return delivered
 
 
 def process_delivery(spark: SparkSession, lake: Lake, raw_root: str, file_date: str,
@@ -104,9 +119,7 @@ def process_delivery(spark: SparkSession, lake: Lake, raw_root: str, file_date:
     """
     if not file_date:
         raise ValueError("process_delivery needs the delivery's file date")
-    ingest_batch(spark, lake, raw_root, file_date, data_source)
-    refresh_race_results(spark, lake, file_date)
-    refresh_standings(spark, lake, file_date)
+    apply_delivery(spark, lake, raw_root, file_date, data_source)
     refresh_calculated_race_results(spark, lake)
     return spark.table(lake.table("driver_standings"))
 
@@ -119,9 +132,7 @@ def rebuild_layers(spark: SparkSession, lake: Lake, raw_root: str, file_dates: l
     """
     lake.reset(spark)
     for file_date in sorted(file_dates):
-        ingest_batch(spark, lake, raw_root, file_date, data_source)
-        refresh_race_results(spark, lake, file_date)
-        refresh_standings(spark, lake, file_date)
+        apply_delivery(spark, lake, raw_root, file_date, data_source)
     refresh_calculated_race_results(spark, lake)
     return _counts(spark, {n: spark.table(lake.table(n))
                            for n in (*PROCESSED_TABLES, *PRESENTATION_TABLES)})

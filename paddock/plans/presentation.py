@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from paddock.functions.columns import position_score
 from paddock.lake import Lake
 from paddock.operators.aggregates import count_where
-from paddock.operators.filters import filter_affected_groups, filter_batch
+from paddock.operators.filters import filter_batch
 from paddock.operators.joins import join_star
 from paddock.operators.ranking import rank_within
 from paddock.sinks.tables import create_table_as_select, overwrite_partitions
@@ -79,13 +79,21 @@ def write_race_results(spark: SparkSession, lake: Lake, rows: DataFrame) -> None
     overwrite_partitions(spark, rows, lake.table("race_results"), RACE_RESULTS_PARTITIONS)
 
 
-def refresh_race_results(spark: SparkSession, lake: Lake, file_date: str) -> None:
-    """Rebuild race_results for the races of one delivery from the processed layer."""
-    t = {n: spark.table(lake.table(n))
-         for n in ("results", "races", "circuits", "drivers", "constructors")}
-    rows = race_results_of_delivery(t["results"], t["races"], t["circuits"], t["drivers"],
+def refresh_race_results(spark: SparkSession, lake: Lake, file_date: str,
+                         delivered: DataFrame | None = None) -> DataFrame:
+    """Rebuild race_results for the races of one delivery from the processed layer.
+
+    ``delivered`` may pass the delivery's conformed results directly (as the
+    load just read them); otherwise they are found in the results table by
+    ``file_date``, which reads every stored file's statistics.  Returns the
+    rows written, as a lazy DataFrame over the same small inputs.
+    """
+    t = {n: spark.table(lake.table(n)) for n in ("races", "circuits", "drivers", "constructors")}
+    results = delivered if delivered is not None else spark.table(lake.table("results"))
+    rows = race_results_of_delivery(results, t["races"], t["circuits"], t["drivers"],
                                     t["constructors"], file_date)
     write_race_results(spark, lake, rows)
+    return rows
 
 
 def standings(race_results: DataFrame, keys: list[str]) -> DataFrame:
@@ -107,22 +115,32 @@ def constructor_standings(race_results: DataFrame) -> DataFrame:
     return standings(race_results, CONSTRUCTOR_STANDING_KEYS)
 
 
-def refresh_standings(spark: SparkSession, lake: Lake, file_date: str) -> DataFrame:
+def refresh_standings(spark: SparkSession, lake: Lake, file_date: str,
+                      seasons: DataFrame | None = None) -> DataFrame:
     """Recompute both standings tables for exactly the seasons a delivery touched.
 
-    Touched seasons are those of race_results rows from the delivery; each is
-    recomputed over all of its races and replaced whole, and other seasons'
-    files stay as they are.  Returns the refreshed driver standings.
+    Touched seasons are those of race_results rows from the delivery; pass
+    them as ``seasons`` (a ``race_year`` column) when the caller has the
+    delivery's rows at hand, which avoids reading every stored file's
+    statistics to find them.  The seasons are partition values (at most one
+    per calendar year), so they are collected and applied as a partition
+    filter: only those seasons' folders are listed and read.  Each season is
+    recomputed over all of its races and replaced whole; other seasons' files
+    stay as they are.  Returns the refreshed driver standings.
     """
     race_results = spark.table(lake.table("race_results"))
-    affected = filter_affected_groups(race_results, "race_year", file_date)
+    if seasons is None:
+        seasons = filter_batch(race_results, file_date)
+    years = [r[0] for r in seasons.select("race_year").distinct().collect()]
+    affected = race_results.filter(F.col("race_year").isin(years)) if years \
+        else race_results.limit(0)
     driver_table = lake.table("driver_standings")
     overwrite_partitions(spark, driver_standings(affected), driver_table, ["race_year"])
     overwrite_partitions(spark, constructor_standings(affected),
                          lake.table("constructor_standings"), ["race_year"])
-    touched = filter_batch(race_results, file_date).select("race_year").distinct()
-    return (spark.table(driver_table).join(touched, "race_year", "left_semi")
-            .select(*DRIVER_STANDING_KEYS, *STANDINGS_COLUMNS))
+    refreshed = spark.table(driver_table)
+    refreshed = refreshed.filter(F.col("race_year").isin(years)) if years else refreshed.limit(0)
+    return refreshed.select(*DRIVER_STANDING_KEYS, *STANDINGS_COLUMNS)
 
 
 def scored_finishes(results: DataFrame, races: DataFrame, drivers: DataFrame,

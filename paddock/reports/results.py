@@ -148,7 +148,7 @@ def replay_race_results(spark: SparkSession, log: DeliveryLog, lake: Lake,
                                           dims["constructors"], file_date)
         P.write_race_results(spark, lake, rows)
         if refresh_standings:
-            P.refresh_standings(spark, lake, file_date)
+            P.refresh_standings(spark, lake, file_date, seasons=rows)
     return dates
 
 
