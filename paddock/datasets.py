@@ -16,7 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paddock.functions.columns import compose_timestamp, full_name
+from paddock.functions.columns import (
+    compose_timestamp,
+    full_name,
+    stamp_audit_time,
+    stamp_lineage,
+)
 
 Source = str | Callable[[], Column]
 
@@ -91,20 +96,11 @@ class Dataset:
     columns: tuple[tuple[str, Source], ...] = ()
     partition_by: str | None = None
     incremental: bool = False
-    race_key: str = "raceId"
 
     @property
     def output_columns(self) -> list[str]:
         return [name for name, _ in self.columns] + list(LINEAGE)
 
-    @property
-    def stored_columns(self) -> list[str]:
-        """Columns in table order: the partition column is stored last."""
-        cols = self.output_columns
-        if self.partition_by:
-            cols = [c for c in cols if c != self.partition_by] + [self.partition_by]
-        return cols
-
     def delivery_path(self, raw_root: str, file_date: str) -> str:
         return f"{raw_root.rstrip('/')}/{file_date}/{self.path}"
 
@@ -114,18 +110,15 @@ class Dataset:
                 .options(**self.options).load(path))
 
     def conform(self, raw: DataFrame, data_source: str = "", file_date: str | None = None) -> DataFrame:
-        """Rename, derive and stamp lineage in one projection.
+        """Rename, derive and stamp lineage; Catalyst collapses it to one projection.
 
         ``file_date=None`` keeps each row's own ``file_date`` (delivery log input).
         """
         exprs = [(src() if callable(src) else F.col(src)).alias(name) for name, src in self.columns]
-        fd = F.col("file_date") if file_date is None else F.lit(file_date)
-        exprs += [
-            F.lit(data_source).alias("data_source"),
-            fd.cast("string").alias("file_date"),
-            F.current_timestamp().alias("ingestion_date"),
-        ]
-        return raw.select(*exprs)
+        if file_date is None:
+            exprs.append(F.col("file_date").cast("string").alias("file_date"))
+        stamped = stamp_audit_time(stamp_lineage(raw.select(*exprs), data_source, file_date))
+        return stamped.select(*self.output_columns)
 
 
 CIRCUITS = Dataset(

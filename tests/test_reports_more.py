@@ -125,5 +125,6 @@ def test_insert_into_select_by_name_and_twice_doubles(spark, tiny_dir, tmp_path)
 def test_views(spark, tiny_dir):
     rows = R.race_results_as_of(DeliveryLog(spark, tiny_dir)).filter("race_year = 1990")
     n = rows.count()
+    assert S.query_temp_view(spark, tiny_dir, season=1990).count() == n
     assert S.query_global_temp_view(spark, tiny_dir, season=1990).count() == n
     assert S.query_permanent_view(spark, tiny_dir, season=1990).count() == n
