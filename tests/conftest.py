@@ -44,3 +44,9 @@ def small_dir():
 @pytest.fixture(scope="session")
 def tiny_dir():
     return data_dir("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    """Small tables with NULLs, repeated rows and repeated keys."""
+    return data_dir("odd")

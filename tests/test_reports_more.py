@@ -7,10 +7,12 @@ import pytest
 
 from paddock.reports import audits as AU
 from paddock.reports import calendar as C
+from paddock.reports import careers as CA
 from paddock.reports import races as RA
 from paddock.reports import results as R
 from paddock.reports import storage as S
 from paddock.sources.deliveries import DeliveryLog
+from tests.conftest import data_dir
 from tests.oracle import assert_same, bag
 
 CASES = [
@@ -27,6 +29,8 @@ CASES = [
     (C.join_right, C.JOIN_RIGHT_SQL, None),
     (C.join_full, C.JOIN_FULL_SQL, None),
     (C.join_anti, C.JOIN_ANTI_SQL, None),
+    (CA.driver_career, CA.DRIVER_CAREER_SQL, None),
+    (CA.constructor_champions, CA.CONSTRUCTOR_CHAMPIONS_SQL, None),
 ]
 
 
@@ -35,7 +39,14 @@ def test_matches_reference_sql(spark, small_dir, query, sql, order):
     assert_same(query(spark, small_dir), small_dir, sql, order)
 
 
-def test_lap_time_quantiles_within_rank_error(spark, small_dir):
+@pytest.mark.parametrize("query,sql,order", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, query, sql, order):
+    assert_same(query(spark, odd_dir), odd_dir, sql, order)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_lap_time_quantiles_within_rank_error(spark, scale):
+    small_dir = data_dir(scale)
     got = {r.race_id: r for r in RA.lap_time_quantiles(spark, small_dir).collect()}
     con = duckdb.connect()
     laps = con.execute(f"""
@@ -56,7 +67,9 @@ def test_lap_time_quantiles_within_rank_error(spark, small_dir):
             assert min(abs(p - target) for p in positions) <= 0.01 * n + 1e-9
 
 
-def test_snapshot_changes_against_brute_force(spark, small_dir):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_snapshot_changes_against_brute_force(spark, scale):
+    small_dir = data_dir(scale)
     got = bag(AU.snapshot_changes(spark, small_dir).collect())
     con = duckdb.connect()
     expected = []

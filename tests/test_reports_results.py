@@ -31,6 +31,11 @@ def test_matches_reference_sql(spark, small_dir, query, sql, order):
     assert_same(query(spark, small_dir), small_dir, sql, order)
 
 
+@pytest.mark.parametrize("query,sql,order", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, query, sql, order):
+    assert_same(query(spark, odd_dir), odd_dir, sql, order)
+
+
 def test_race_results_replay_equals_one_pass(spark, small_dir):
     replayed = R.race_results(spark, small_dir).drop("created_date")
     one_pass = R.race_results_as_of(DeliveryLog(spark, small_dir)).drop("created_date")
