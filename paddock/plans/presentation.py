@@ -74,9 +74,36 @@ def race_results_of_delivery(results: DataFrame, races: DataFrame, circuits: Dat
                                constructors)
 
 
-def write_race_results(spark: SparkSession, lake: Lake, rows: DataFrame) -> None:
-    """Replace the races present in ``rows``; create the table on first use."""
-    overwrite_partitions(spark, rows, lake.table("race_results"), RACE_RESULTS_PARTITIONS)
+def write_race_results(spark: SparkSession, lake: Lake, rows: DataFrame,
+                       delivered: DataFrame | None = None) -> None:
+    """Replace the races present in ``rows``; create the table on first use.
+
+    ``delivered`` (a ``race_id`` column) names every race the delivery holds.
+    A delivered race keeps only what this delivery gives it: if none of its
+    rows survive the dimension joins, or it now belongs to another season, the
+    partitions it had are dropped.  Those are found in the partition metadata,
+    so no data file is read, and they are dropped only after the new rows are
+    in place.
+    """
+    name = lake.table("race_results")
+    existed = spark.catalog.tableExists(name)
+    overwrite_partitions(spark, rows, name, RACE_RESULTS_PARTITIONS)
+    if delivered is None or not existed:
+        return
+    stored = spark.sql(f"SHOW PARTITIONS {name}").select(
+        F.regexp_extract("partition", r"race_year=([^/]*)", 1).alias("race_year"),
+        F.regexp_extract("partition", r"race_id=([^/]*)", 1).alias("race_id"))
+    delivered_ids = delivered.select(F.col("race_id").cast("string").alias("race_id")).distinct()
+    kept = rows.select(F.col("race_year").cast("string").alias("race_year"),
+                       F.col("race_id").cast("string").alias("race_id")).distinct()
+    stale = (stored.join(delivered_ids, "race_id", "left_semi")
+             .join(kept, ["race_year", "race_id"], "left_anti").collect())
+    if stale:
+        specs = ", ".join(f"PARTITION (race_year = {int(r.race_year)}, race_id = {int(r.race_id)})"
+                          for r in stale if r.race_year.lstrip("-").isdigit()
+                          and r.race_id.lstrip("-").isdigit())
+        if specs:
+            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {specs}")
 
 
 def refresh_race_results(spark: SparkSession, lake: Lake, file_date: str,
@@ -92,7 +119,7 @@ def refresh_race_results(spark: SparkSession, lake: Lake, file_date: str,
     results = delivered if delivered is not None else spark.table(lake.table("results"))
     rows = race_results_of_delivery(results, t["races"], t["circuits"], t["drivers"],
                                     t["constructors"], file_date)
-    write_race_results(spark, lake, rows)
+    write_race_results(spark, lake, rows, filter_batch(results, file_date))
     return rows
 
 

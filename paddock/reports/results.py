@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from paddock.lake import Lake
 from paddock.operators import aggregates
+from paddock.operators.filters import filter_batch
 from paddock.operators.ranking import rank_within
 from paddock.plans import presentation as P
 from paddock.sinks.tables import create_table_as_select
@@ -143,10 +144,10 @@ def replay_race_results(spark: SparkSession, log: DeliveryLog, lake: Lake,
     dates = log.dates("results", as_of)
     for file_date in dates:
         dims = {n: log.snapshot(n, file_date) for n in DIMENSIONS_OF_RESULTS}
-        rows = P.race_results_of_delivery(log.conformed("results", file_date), dims["races"],
-                                          dims["circuits"], dims["drivers"],
-                                          dims["constructors"], file_date)
-        P.write_race_results(spark, lake, rows)
+        delivered = log.conformed("results", file_date)
+        rows = P.race_results_of_delivery(delivered, dims["races"], dims["circuits"],
+                                          dims["drivers"], dims["constructors"], file_date)
+        P.write_race_results(spark, lake, rows, filter_batch(delivered, file_date))
         if refresh_standings:
             P.refresh_standings(spark, lake, file_date, seasons=rows)
     return dates

@@ -153,3 +153,46 @@ def test_plans_push_filters_and_stay_in_the_jvm(spark, small_dir, capsys):
     assert "ReadSchema: struct<raceId:bigint,driverId:bigint,constructorId:bigint," \
            "position:int,file_date:string>" in plan
     assert "LessThanOrEqual(position,10)" in plan
+
+
+def _write_log(spark, root, name, rows, schema):
+    spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{root}/{name}.parquet")
+
+
+def test_resent_race_keeps_only_its_latest_delivery(spark, tmp_path):
+    """Race 1 is resent on d2, when its circuit is missing from the snapshot, so it
+    has no rows; race 2 moves to another season on d2.  Ids and names are made up."""
+    from paddock.reports import results as R
+    from paddock.sources.deliveries import DeliveryLog
+    root = str(tmp_path / "log")
+    _write_log(spark, root, "circuits", [
+        (1, "c1", "C1", "L1", "X", 0.0, 0.0, 0.0, "u", "d1"),
+        (2, "c2", "C2", "L2", "X", 0.0, 0.0, 0.0, "u", "d1"),
+        (2, "c2", "C2", "L2", "X", 0.0, 0.0, 0.0, "u", "d2")],
+        "circuitId long, circuitRef string, name string, location string, country string, "
+        "lat double, lng double, alt double, url string, file_date string")
+    _write_log(spark, root, "races", [
+        (1, 2000, 1, 1, "R1", None, "\\N", "u", "d1"), (2, 2000, 2, 2, "R2", None, "\\N", "u", "d1"),
+        (1, 2000, 1, 1, "R1", None, "\\N", "u", "d2"), (2, 2001, 1, 2, "R2", None, "\\N", "u", "d2")],
+        "raceId long, year int, round int, circuitId long, name string, date date, time string, "
+        "url string, file_date string")
+    _write_log(spark, root, "drivers", [
+        (1, "a", 1, "A", ("Ann", "Ark"), None, "X", "u", d) for d in ("d1", "d2")],
+        "driverId long, driverRef string, number int, code string, "
+        "name struct<forename:string,surname:string>, dob date, nationality string, url string, "
+        "file_date string")
+    _write_log(spark, root, "constructors", [(1, "t", "T", "X", "u", d) for d in ("d1", "d2")],
+               "constructorId long, constructorRef string, name string, nationality string, "
+               "url string, file_date string")
+    result = "resultId long, raceId long, driverId long, constructorId long, number int, " \
+             "grid int, position int, positionText string, positionOrder int, points float, " \
+             "laps int, time string, milliseconds int, fastestLap int, rank int, " \
+             "fastestLapTime string, fastestLapSpeed float, statusId string, file_date string"
+    row = (1, 1, 1, 1, 1, 1, "1", 1, 10.0, 50, "\\N", None, None, None, "\\N", None, "1")
+    _write_log(spark, root, "results", [
+        (1, 1) + row[1:] + ("d1",), (2, 2) + row[1:] + ("d1",),
+        (3, 1) + row[1:] + ("d2",), (4, 2) + row[1:] + ("d2",)], result)
+    replayed = R.race_results(spark, root).collect()
+    assert [(r.race_id, r.race_year, r.file_date) for r in replayed] == [(2, 2001, "d2")]
+    one_pass = R.race_results_as_of(DeliveryLog(spark, root)).collect()
+    assert [(r.race_id, r.race_year, r.file_date) for r in one_pass] == [(2, 2001, "d2")]
