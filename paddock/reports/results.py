@@ -186,18 +186,21 @@ def refresh_standings(spark: SparkSession, root: str, as_of: str | None = None,
                       lake: Lake | None = None) -> DataFrame:
     """Replay deliveries up to ``as_of``, refreshing standings after each.
 
-    Returns the driver standings of the seasons the last delivery touched, as
-    recomputed over all of their races.
+    Returns the driver standings of the seasons that delivery ``as_of``
+    (default: the latest delivery of any dataset) touched, as recomputed over
+    all of their races; a delivery without results touches no season.
     """
     lake = lake or Lake.fresh(spark, "standings")
     log = DeliveryLog(spark, root)
-    dates = replay_race_results(spark, log, lake, as_of, refresh_standings=True)
-    target = as_of or (dates[-1] if dates else None)
+    deliveries = log.all_dates(as_of)
+    target = as_of or (deliveries[-1] if deliveries else None)
+    replay_race_results(spark, log, lake, as_of, refresh_standings=True)
+    standings_table = lake.table("driver_standings")
+    if not spark.catalog.tableExists(standings_table):
+        return P.driver_standings(race_results_as_of(log, as_of)).limit(0)
     race_rows = spark.table(lake.table("race_results"))
     touched = race_rows.filter(F.col("file_date") == F.lit(target)).select("race_year").distinct()
-    if not dates:
-        return P.driver_standings(race_rows).limit(0)
-    return (spark.table(lake.table("driver_standings")).join(touched, "race_year", "left_semi")
+    return (spark.table(standings_table).join(touched, "race_year", "left_semi")
             .select(*P.DRIVER_STANDING_KEYS, *P.STANDINGS_COLUMNS))
 
 

@@ -94,3 +94,11 @@ class DeliveryLog:
         """Delivery dates of a dataset, in order (a handful of values)."""
         rows = delivery_dates(up_to(self.raw(dataset).select("file_date"), as_of)).collect()
         return [r[0] for r in rows if r[0] is not None]
+
+    def all_dates(self, as_of: str | None = None) -> list[str]:
+        """Delivery dates across the eight datasets, in order."""
+        logs = [up_to(self.raw(name).select("file_date"), as_of) for name in DATASETS]
+        union = logs[0]
+        for log in logs[1:]:
+            union = union.unionByName(log)
+        return [r[0] for r in delivery_dates(union).collect() if r[0] is not None]

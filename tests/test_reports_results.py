@@ -42,3 +42,18 @@ def test_race_results_replay_equals_one_pass(spark, small_dir):
     assert replayed.count() == one_pass.count()
     assert replayed.exceptAll(one_pass).count() == 0
     assert one_pass.exceptAll(replayed).count() == 0
+
+
+def test_refresh_standings_returns_the_touched_seasons(spark, small_dir):
+    from paddock.sources.deliveries import DeliveryLog
+    log = DeliveryLog(spark, small_dir)
+    full = R.driver_standings(spark, small_dir)
+    for as_of in log.dates("results")[-2:]:
+        got = R.refresh_standings(spark, small_dir, as_of)
+        seasons = R.race_results_as_of(log).filter(f"file_date = '{as_of}'").select("race_year")
+        want = full.join(seasons.distinct(), "race_year", "left_semi").select(*got.columns)
+        assert got.count() > 0
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    # The latest delivery holds no results at this scale, so it touches no season.
+    assert log.all_dates()[-1] not in log.dates("results")
+    assert R.refresh_standings(spark, small_dir).count() == 0
