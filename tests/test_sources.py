@@ -6,6 +6,7 @@ import os
 from pyspark.sql import types as T
 
 from paddock.datasets import CIRCUITS_SCHEMA, DRIVERS_SCHEMA, PIT_STOPS_SCHEMA
+from paddock.lake import Lake
 from paddock.sources import files as S
 from paddock.sources import raw_tables as RT
 from paddock.sources.deliveries import loaded_state, snapshot
@@ -61,23 +62,23 @@ def test_parquet_and_table_scans(spark, tmp_path):
         .write.partitionBy("race_year").parquet(path)
     df = S.scan_parquet(spark, path)
     assert sorted(df.columns) == ["id", "race_year"] and df.count() == 2
-    spark.sql("CREATE DATABASE IF NOT EXISTS source_tests")
-    df.write.mode("overwrite").saveAsTable("source_tests.t")
-    assert S.scan_table(spark, "source_tests.t").count() == 2
+    lake = Lake.fresh(spark, "source_tests")
+    df.write.mode("overwrite").saveAsTable(lake.table("t"))
+    assert S.scan_table(spark, lake.table("t")).count() == 2
 
 
 def test_tables_over_raw_files_read_in_place(spark, tmp_path):
-    spark.sql("CREATE DATABASE IF NOT EXISTS raw_tests")
+    db = Lake.fresh(spark, "raw_tests").processed
     write(f"{tmp_path}/c.csv", CSV)
-    table = RT.table_over_csv(spark, "raw_tests.circuits", CIRCUITS_SCHEMA, f"{tmp_path}/c.csv")
+    table = RT.table_over_csv(spark, f"{db}.circuits", CIRCUITS_SCHEMA, f"{tmp_path}/c.csv")
     assert table.count() == 2
     write(f"{tmp_path}/c.csv", CSV + "3,c,C,L,C,1,2,3,u\n")
-    spark.catalog.refreshTable("raw_tests.circuits")
-    assert spark.table("raw_tests.circuits").count() == 3
-    assert [f.name for f in spark.table("raw_tests.circuits").schema] == CIRCUITS_SCHEMA.names
+    spark.catalog.refreshTable(f"{db}.circuits")
+    assert spark.table(f"{db}.circuits").count() == 3
+    assert [f.name for f in spark.table(f"{db}.circuits").schema] == CIRCUITS_SCHEMA.names
     stops = [{"raceId": 1, "driverId": 1, "stop": "1", "lap": 3}]
     write(f"{tmp_path}/p.json", json.dumps(stops, indent=2))
-    pits = RT.table_over_json(spark, "raw_tests.pit_stops", PIT_STOPS_SCHEMA,
+    pits = RT.table_over_json(spark, f"{db}.pit_stops", PIT_STOPS_SCHEMA,
                               f"{tmp_path}/p.json", multiline=True)
     assert pits.first().lap == 3
     assert RT.schema_ddl(T.StructType([T.StructField("a", T.LongType())])) == "`a` BIGINT"
