@@ -14,7 +14,7 @@ Both are plain filters and a semi join, so Catalyst pushes them to the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.datasets import DATASETS
@@ -44,19 +44,33 @@ def up_to(log: DataFrame, as_of: str | None) -> DataFrame:
     return log if as_of is None else log.filter(F.col("file_date") <= F.lit(as_of))
 
 
+def delivery_calendar(log: DataFrame) -> DataFrame:
+    """Each delivery date of a log with its ordinal (1 = earliest).
+
+    One row per delivery date: bounded by the calendar (at most one delivery
+    a day), never by the data volume.
+    """
+    dates = log.select("file_date").distinct().filter(F.col("file_date").isNotNull())
+    return dates.withColumn("_delivery", F.dense_rank().over(Window.orderBy("file_date")))
+
+
 def loaded_state(log: DataFrame, as_of: str | None = None, race_key: str = "raceId") -> DataFrame:
     """Per race, the rows of the latest delivery not after ``as_of`` holding it.
 
-    The latest date per race is a small aggregate (partial aggregation keeps
-    the shuffle to one row per race and task), joined back with a null-safe
-    semi join.  Adaptive execution broadcasts it when its measured size is
-    small, so the fact side is never shuffled for this step; otherwise it
-    falls back to a sort-merge join with skew splitting.
+    Delivery dates are numbered through a broadcast of the (calendar-sized)
+    delivery list, so the per-race latest delivery is a hash aggregate on an
+    integer with partial aggregation (one row per race and task) rather than a
+    sort-based aggregate over text.  It is joined back with a null-safe semi
+    join; adaptive execution broadcasts the per-race side when its measured
+    size is small, so the fact side is never shuffled for this step, and falls
+    back to a sort-merge join with skew splitting otherwise.
     """
     rows = up_to(log, as_of)
-    latest = rows.groupBy(race_key).agg(F.max("file_date").alias("_latest"))
-    cond = rows[race_key].eqNullSafe(latest[race_key]) & (rows["file_date"] == latest["_latest"])
-    return rows.join(latest, cond, "left_semi")
+    numbered = rows.join(F.broadcast(delivery_calendar(rows)), "file_date")
+    latest = numbered.groupBy(race_key).agg(F.max("_delivery").alias("_latest"))
+    cond = (numbered[race_key].eqNullSafe(latest[race_key])
+            & (numbered["_delivery"] == latest["_latest"]))
+    return numbered.join(latest, cond, "left_semi").select(*log.columns)
 
 
 def delivery_dates(log: DataFrame) -> DataFrame:
