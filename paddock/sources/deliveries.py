@@ -44,33 +44,27 @@ def up_to(log: DataFrame, as_of: str | None) -> DataFrame:
     return log if as_of is None else log.filter(F.col("file_date") <= F.lit(as_of))
 
 
-def delivery_calendar(log: DataFrame) -> DataFrame:
-    """Each delivery date of a log with its ordinal (1 = earliest).
-
-    One row per delivery date: bounded by the calendar (at most one delivery
-    a day), never by the data volume.
-    """
-    dates = log.select("file_date").distinct().filter(F.col("file_date").isNotNull())
-    return dates.withColumn("_delivery", F.dense_rank().over(Window.orderBy("file_date")))
-
-
 def loaded_state(log: DataFrame, as_of: str | None = None, race_key: str = "raceId") -> DataFrame:
     """Per race, the rows of the latest delivery not after ``as_of`` holding it.
 
-    Delivery dates are numbered through a broadcast of the (calendar-sized)
-    delivery list, so the per-race latest delivery is a hash aggregate on an
-    integer with partial aggregation (one row per race and task) rather than a
-    sort-based aggregate over text.  It is joined back with a null-safe semi
-    join; adaptive execution broadcasts the per-race side when its measured
-    size is small, so the fact side is never shuffled for this step, and falls
-    back to a sort-merge join with skew splitting otherwise.
+    The fact rows are first reduced to their distinct (race, delivery) pairs,
+    a hash aggregate with partial aggregation in every task; the latest date
+    of each race is then picked by a window over that small set (races times
+    deliveries).  A text maximum taken directly over the fact rows would be a
+    sort-based aggregate that sorts every input split, and Catalyst folds a
+    maximum over a distinct back into exactly that, hence the window.  The
+    latest pairs are joined back with a null-safe semi join, which adaptive
+    execution broadcasts when its measured size is small (the fact side is
+    then never shuffled for this step) and otherwise runs as a sort-merge join
+    with skew splitting.
     """
     rows = up_to(log, as_of)
-    numbered = rows.join(F.broadcast(delivery_calendar(rows)), "file_date")
-    latest = numbered.groupBy(race_key).agg(F.max("_delivery").alias("_latest"))
-    cond = (numbered[race_key].eqNullSafe(latest[race_key])
-            & (numbered["_delivery"] == latest["_latest"]))
-    return numbered.join(latest, cond, "left_semi").select(*log.columns)
+    pairs = rows.select(race_key, "file_date").distinct()
+    newest = F.max("file_date").over(Window.partitionBy(race_key))
+    latest = (pairs.withColumn("_latest", newest)
+              .filter(F.col("file_date") == F.col("_latest")).select(race_key, "_latest"))
+    cond = rows[race_key].eqNullSafe(latest[race_key]) & (rows["file_date"] == latest["_latest"])
+    return rows.join(latest, cond, "left_semi")
 
 
 def delivery_dates(log: DataFrame) -> DataFrame:

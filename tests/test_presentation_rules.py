@@ -196,3 +196,11 @@ def test_resent_race_keeps_only_its_latest_delivery(spark, tmp_path):
     assert [(r.race_id, r.race_year, r.file_date) for r in replayed] == [(2, 2001, "d2")]
     one_pass = R.race_results_as_of(DeliveryLog(spark, root)).collect()
     assert [(r.race_id, r.race_year, r.file_date) for r in one_pass] == [(2, 2001, "d2")]
+
+
+def test_latest_delivery_never_sorts_fact_rows(spark, small_dir, capsys):
+    from paddock.sources.deliveries import DeliveryLog, loaded_state
+    loaded_state(DeliveryLog(spark, small_dir).raw("lap_times")).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate(keys=[raceId" in plan
+    assert "SortAggregate" not in plan
