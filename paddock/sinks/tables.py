@@ -71,10 +71,15 @@ def align_columns(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def overwrite_partitions(spark: SparkSession, df: DataFrame, name: str,
                          partition_by: list[str]) -> None:
-    """Create the table on first load; later, replace exactly the incoming partitions."""
+    """Create the table on first load; replace exactly the incoming partitions.
+
+    A missing table is first declared empty and then filled like any later
+    load: registering partitions as the insert writes them is much cheaper
+    than the partition-discovery pass that a create-as-select runs over every
+    folder it wrote.
+    """
     if not spark.catalog.tableExists(name):
-        write_table(df, name, "errorifexists", partition_by)
-        return
+        write_table(df.limit(0), name, "errorifexists", partition_by)
     target = table_columns(spark, name)
     rows = _rebalanced(align_columns(df, target), partition_by)
     with session_settings(spark, {**DYNAMIC, **SPREAD_WRITES}):
@@ -94,8 +99,7 @@ def drop_partitions_and_append(spark: SparkSession, df: DataFrame, name: str,
     partition metadata (one value per race delivered), not row data.
     """
     if not spark.catalog.tableExists(name):
-        write_table(df, name, "errorifexists", [partition_by])
-        return
+        write_table(df.limit(0), name, "errorifexists", [partition_by])
     if is_external(spark, name):
         raise ValueError(f"{name} is external: dropped partitions would keep their files")
     keys = [r[0] for r in df.select(partition_by).distinct().collect()]
