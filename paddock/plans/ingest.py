@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from paddock.datasets import DATASETS, Dataset
 from paddock.lake import PRESENTATION_TABLES, PROCESSED_TABLES, Lake
 from paddock.plans.presentation import (
+    DRIVER_STANDING_KEYS,
+    STANDINGS_COLUMNS,
     refresh_calculated_race_results,
     refresh_race_results,
     refresh_standings,
@@ -121,7 +123,8 @@ def process_delivery(spark: SparkSession, lake: Lake, raw_root: str, file_date:
         raise ValueError("process_delivery needs the delivery's file date")
     apply_delivery(spark, lake, raw_root, file_date, data_source)
     refresh_calculated_race_results(spark, lake)
-    return spark.table(lake.table("driver_standings"))
+    return spark.table(lake.table("driver_standings")).select(*DRIVER_STANDING_KEYS,
+                                                              *STANDINGS_COLUMNS)
 
 
 def rebuild_layers(spark: SparkSession, lake: Lake, raw_root: str, file_dates: list[str],
