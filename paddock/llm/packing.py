@@ -9,9 +9,9 @@ of one batch go in longest first, which leaves the short ones to fill gaps.
 from __future__ import annotations
 
 import os
+from array import array
 from collections import defaultdict
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -63,8 +63,10 @@ class WordTokenizer:
     """Token ids of texts, word by word, for vocabularies that never join words.
 
     Encoding a text equals encoding its words if the tokenizer splits at white
-    space and drops it.  Then repeated words, most of a corpus, cost a lookup.
-    Ids are little-endian unsigned 32-bit.
+    space and drops it.  Then repeated words, most of a corpus, cost a lookup.  It
+    must also ignore letter case and split letters from punctuation, so that words
+    that differ only in these share their work.  Ids are little-endian unsigned
+    32-bit.
     """
 
     def __init__(self, path: str):
@@ -74,19 +76,38 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.known: dict[bytes, bytes] = {}
+        self.parts: dict[bytes, bytes] = {b"": b""}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         words = [text.split() for text in texts]
-        new = list({word for text in words for word in text} - self.known.keys())
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
+        if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-            new = list({word for text in words for word in text})
-        for start in range(0, len(new), 10_000):
-            some = new[start:start + 10_000]
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(some, encoded))
+        if len(self.parts) > REMEMBERED_WORDS:
+            self.parts = {b"": b""}
+        new = {word: self.split(word) for word in set().union(*words) - self.known.keys()}
+        self.learn({part for parts in new.values() for part in parts} - self.parts.keys())
+        self.known.update((word, self.parts[body] + self.parts[end]) for word, (body, end) in new.items())
         return [b"".join(map(self.known.__getitem__, text)) for text in words]
 
+    @staticmethod
+    def split(word: bytes) -> tuple[bytes, bytes]:
+        """A word in lower case and its final punctuation, if a letter stands before that."""
+        word = word.lower()
+        body = word.rstrip(b".,;:!?)")
+        if len(body) < len(word) and body.decode()[-1:].isalpha():
+            return body, word[len(body):]
+        return word, b""
+
+    def learn(self, parts: set[bytes]) -> None:
+        # A plain ASCII word reaches the vocabulary as it is; others are normalised and split first.
+        plain = {part for part in parts if part.isalpha()}
+        tokenize = self.tokenizer.model.tokenize
+        self.parts.update((part, array("I", [token.id for token in tokenize(part.decode())]).tobytes())
+                          for part in plain)
+        others = [*(parts - plain)]
+        encoded = self.tokenizer.encode_batch_fast([part.decode() for part in others], add_special_tokens=False)
+        self.parts.update((part, array("I", e.ids).tobytes()) for part, e in zip(others, encoded))
+
 
 _tokenizers: dict[str, WordTokenizer] = {}
 
