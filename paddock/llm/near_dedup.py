@@ -5,16 +5,17 @@ sketch, a bitmap of the parities of the same MinHash samples, rules out pairs th
 differ in too many bits; the full sets decide.
 
 Equal sets are one row from the start.  Large groups of similar documents are not
-paired in full: first each document is compared with the best of a few hubs, which
-joins most groups; then only pairs across the components found so far are
-compared.  Every pair of a band is thus either connected, ruled out by its
-sketches, or verified.
+paired in full: each document is compared with the best of a few hubs, then with the
+closest document of another component, which joins most groups; then only pairs
+across the components found so far are compared.  Every pair of a band is thus either
+connected, ruled out by its sketches, or verified.  A second bitmap, of the parities
+of the full set, rules out most pairs just under the threshold.
 """
 
 from __future__ import annotations
 
 import math
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ from .staging import staged
 BANDS, BAND_SAMPLES = 32, 4
 SAMPLES = BANDS * BAND_SAMPLES
 SKETCH_WORDS = 8  # of 64 bits
+PARITY_WORDS = 16
 
 _random = np.random.default_rng(0)
 FACTORS = _random.integers(1, 1 << 32, SAMPLES, dtype=np.uint32) | np.uint32(1)
@@ -81,6 +83,15 @@ def bands_and_sketches(samples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys.view(np.int64), sketches.view(np.int64)
 
 
+def parities(found: np.ndarray) -> list[int]:
+    """A bitmap of the whole set: which bits an odd number of its shingles falls on.
+
+    Two bitmaps differ in no more bits than their sets differ in shingles.
+    """
+    odd = np.bincount((found % np.uint64(64 * PARITY_WORDS)).astype(int), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
 def most_bits_apart(similarity: float) -> int:
     """Sketch bits in which a pair of at least this similarity differs at most, but for one in millions."""
     differing = SAMPLES * (1 - similarity) + 5 * math.sqrt(SAMPLES * similarity * (1 - similarity))
@@ -89,7 +100,8 @@ def most_bits_apart(similarity: float) -> int:
 
 
 def document_signatures(documents: DataFrame, words: int) -> DataFrame:
-    schema = "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch array<long>"
+    schema = ("doc_id long, n_shingles long, set_key binary, parities array<long>, "
+              "bands array<long>, sketch array<long>")
     out_schema = arrow_schema(schema)
 
     def run(batches):
@@ -98,7 +110,7 @@ def document_signatures(documents: DataFrame, words: int) -> DataFrame:
             for n, text in enumerate(batch.column(1).cast(pa.binary()).to_pylist()):
                 found = shingles(text, words)
                 samples[n] = minhashes(found)
-                rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes())))
+                rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), parities(found)))
             yield to_batch([(doc_id, *row, keys, sketch) for doc_id, row, keys, sketch in zip(
                 batch.column(0).to_pylist(), rows, *bands_and_sketches(samples))], out_schema)
 
@@ -138,23 +150,41 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").select("a", "b", "shingles_a", "shingles_b").mapInArrow(run, schema)
 
 
-def across_components(columns: dict[str, np.ndarray], most: int, schema: pa.Schema) -> pa.RecordBatch | None:
-    """Pairs of two blocks in different components whose sketches are close enough."""
+def across_components(columns: dict[str, np.ndarray], most: int, percent: int, nearest: bool,
+                      schema: pa.Schema) -> pa.RecordBatch | None:
+    """Pairs of two blocks in different components whose sketches are close enough.
+
+    Pairs whose sets surely differ too much, by their parities, are left out.  With
+    ``nearest`` each document is paired only with the one closest to it.
+    """
     ids, component, block = (columns[name] for name in ("doc_id", "component", "block"))
     sketches = np.stack(columns["sketch"]).view(np.uint64)
+    bitmaps, sizes = np.stack(columns["parities"]).view(np.uint64), columns["n_shingles"]
     split = (block != block[0]).any()
     pairs = []
     for start in range(0, len(ids), 64):
         part = slice(start, start + 64)
         apart = np.bitwise_count(sketches[part, None] ^ sketches).sum(2, dtype=np.int64)
-        close = (apart <= most) & (component[part, None] != component) & (ids[part, None] < ids)
+        close = (apart <= most) & (component[part, None] != component)
         if split:
             close &= block[part, None] != block
         a, b = np.nonzero(close)
-        pairs += zip(ids[a + start].tolist(), ids[b].tolist())
+        differ = np.bitwise_count(bitmaps[a + start] ^ bitmaps[b]).sum(1, dtype=np.int64)
+        close[a, b] = differ * (100 + percent) <= (sizes[a + start] + sizes[b]) * (100 - percent)
+        if nearest:
+            a = np.flatnonzero(close.any(1))
+            b = np.where(close[a], apart[a], most + 1).argmin(1)
+        else:
+            a, b = np.nonzero(close & (ids[part, None] < ids))
+        pairs += zip(ids[a + start].tolist(), ids[b].tolist(), apart[a, b].tolist())
     return to_batch(pairs, schema) if pairs else None
 
 
+def closest(pairs: DataFrame) -> DataFrame:
+    """For each ``a`` the pair with the fewest bits ``apart``."""
+    return pairs.groupBy("a").agg(F.min(F.struct("apart", "b"))["b"].alias("b"))
+
+
 def link_near_copies(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of word shingles are similar.
 
@@ -171,7 +201,8 @@ def link_near_copies(documents: DataFrame, words: int = 5, percent: int = 80) ->
         F.min("doc_id").alias("first_id"))
     distinct = staged(
         signatures.join(classes, "set_key").where("doc_id = first_id")
-        .dropDuplicates(["doc_id", "set_key"]).select("doc_id", "bands", "sketch"), "distinct-sets")
+        .dropDuplicates(["doc_id", "set_key"])
+        .select("doc_id", "n_shingles", "parities", "bands", "sketch"), "distinct-sets")
 
     members = distinct.select("doc_id", F.explode("bands").alias("band"))
     hubs = members.groupBy("band").agg(
@@ -181,29 +212,28 @@ def link_near_copies(documents: DataFrame, words: int = 5, percent: int = 80) ->
     sets = staged(shingle_sets(texts.join(candidates, "doc_id"), words), "shingle-sets")
 
     most = most_bits_apart(percent / 100)
-    schema = "a long, b long"
-    out_schema = arrow_schema(schema)
     sketch = lambda name: distinct.select(F.col("doc_id").alias(name), F.col("sketch").alias(f"sketch_{name}"))
     apart = reduce(lambda a, b: a + b, (
         F.bit_count(F.col("sketch_a")[n].bitwiseXOR(F.col("sketch_b")[n])) for n in range(SKETCH_WORDS)))
-    nearest = (
-        members.select(F.explode(F.array("first", "last")).alias("a"), F.col("doc_id").alias("b"))
+    to_hubs = (
+        members.select(F.col("doc_id").alias("a"), F.explode(F.array("first", "last")).alias("b"))
         .where("a <> b").distinct().join(sketch("a"), "a").join(sketch("b"), "b")
         .select("a", "b", apart.alias("apart")).where(F.col("apart") <= most)
-        .groupBy("b").agg(F.min(F.struct("apart", "a"))["a"].alias("a"))
-    )
-    links = staged(verified(nearest, sets, percent), "hub-links")
-    found = connected_components(links)
-
-    labelled = (
-        members.select("band", "doc_id")
-        .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .withColumn("component", F.coalesce("component", "doc_id"))
-        .join(distinct.select("doc_id", "sketch"), "doc_id")
     )
-    rest = compare_in_groups(labelled, "band", "doc_id", "component",
-                             lambda columns: across_components(columns, most, out_schema), schema).distinct()
-    components = connected_components(links.unionByName(verified(rest, sets, percent)))
+    links = staged(verified(closest(to_hubs), sets, percent), "hub-links")
+    for nearest in (True, False):
+        found = connected_components(links).withColumnRenamed("node", "doc_id")
+        labelled = (
+            members.select("band", "doc_id").join(found, "doc_id", "left")
+            .withColumn("component", F.coalesce("component", "doc_id"))
+            .join(distinct.drop("bands"), "doc_id")
+        )
+        schema = "a long, b long, apart long"
+        compare = partial(across_components, most=most, percent=percent, nearest=nearest, schema=arrow_schema(schema))
+        pairs = compare_in_groups(labelled, "band", "doc_id", "component", compare, schema)
+        pairs = closest(pairs) if nearest else pairs.select("a", "b").distinct()
+        links = links.unionByName(staged(verified(pairs, sets, percent), "links"))
+    components = connected_components(links)
 
     first = F.coalesce("component", "first_id", "doc_id")
     return (
