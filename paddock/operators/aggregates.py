@@ -9,22 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def agg_count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("rows"))
-
-
-def agg_count_distinct(df: DataFrame, column: str, alias: str | None = None) -> DataFrame:
-    """Exact count of distinct non-NULL values."""
-    return df.agg(F.count_distinct(column).alias(alias or f"distinct_{column}"))
-
-
-def agg_sum(df: DataFrame, column: str, where: Column | None = None,
-            alias: str | None = None) -> DataFrame:
-    """Total of a column, optionally of the rows meeting ``where``; NULL over no values."""
-    value = F.col(column) if where is None else F.when(where, F.col(column))
-    return df.agg(F.sum(value).alias(alias or f"total_{column}"))
-
-
 def agg_grouped(df: DataFrame, keys: Sequence[str], total: str, distinct: str,
                 total_alias: str = "total_points", distinct_alias: str = "number_of_races") -> DataFrame:
     """Sum of one column and distinct count of another, per group."""
@@ -51,13 +35,3 @@ def dominance_measures(df: DataFrame, keys: Sequence[str], score: str = "calcula
 def agg_having(df: DataFrame, count_column: str, minimum: int | None) -> DataFrame:
     """Groups with at least ``minimum`` rows (no filter when None)."""
     return df if minimum is None else df.filter(F.col(count_column) >= minimum)
-
-
-def distinct_values(df: DataFrame, column: str) -> DataFrame:
-    """Distinct values of a column, kept distributed as a DataFrame."""
-    return df.select(column).distinct()
-
-
-def row_counts_by(df: DataFrame, key: str) -> DataFrame:
-    """Rows per value of ``key``, highest value first."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).orderBy(F.col(key).desc())

@@ -32,9 +32,14 @@ from paddock.sources.files import read_or_empty
 
 def read_delivery(spark: SparkSession, dataset: Dataset, raw_root: str, file_date: str,
                   data_source: str = "") -> DataFrame:
-    """A delivery's raw files of one dataset, conformed; no file reads as no rows."""
+    """A delivery's raw files of one dataset, conformed.
+
+    A fact dataset without a file has no rows.  A missing snapshot is an error,
+    because loading it would empty the dimension.
+    """
     path = dataset.delivery_path(raw_root, file_date)
-    raw = read_or_empty(spark, lambda: dataset.read(spark, path), dataset.schema)
+    read = lambda: dataset.read(spark, path)
+    raw = read_or_empty(spark, read, dataset.schema) if dataset.incremental else read()
     return dataset.conform(raw, data_source, file_date)
 
 
@@ -95,9 +100,14 @@ def ingest_batch(spark: SparkSession, lake: Lake, raw_root: str, file_date: str,
 
 def load_delivery(spark: SparkSession, lake: Lake, raw_root: str, file_date: str,
                   data_source: str = "") -> dict[str, DataFrame]:
-    """Run the eight loads of one delivery; returns each dataset's delivered rows."""
+    """Run the eight loads of one delivery; returns each dataset's delivered rows.
+
+    All files are looked up before any table is written.
+    """
     if not file_date:
         raise ValueError("a file date is required")
+    for dataset in DATASETS.values():
+        read_delivery(spark, dataset, raw_root, file_date, data_source)
     return {name: ingest(spark, lake, name, raw_root, file_date, data_source)
             for name in DATASETS}
 
@@ -106,8 +116,8 @@ def apply_delivery(spark: SparkSession, lake: Lake, raw_root: str, file_date: st
                    data_source: str = "") -> dict[str, DataFrame]:
     """Load a delivery, rebuild its races in race_results and refresh its seasons."""
     delivered = load_delivery(spark, lake, raw_root, file_date, data_source)
-    rows = refresh_race_results(spark, lake, file_date, delivered["results"])
-    refresh_standings(spark, lake, file_date, seasons=rows)
+    rows, left = refresh_race_results(spark, lake, file_date, delivered["results"])
+    refresh_standings(spark, lake, file_date, seasons=rows, left=left)
     return delivered
 
 

@@ -12,6 +12,8 @@ delivery touched and replace those partitions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from paddock.operators.aggregates import count_where
 from paddock.operators.filters import filter_batch
 from paddock.operators.joins import join_star
 from paddock.operators.ranking import rank_within
-from paddock.sinks.tables import create_table_as_select, overwrite_partitions
+from paddock.sinks.tables import create_table_as_select, drop_partitions, overwrite_partitions
 
 RACE_RESULTS_COLUMNS = [
     "race_id", "race_year", "race_name", "race_date", "circuit_location", "driver_name",
@@ -29,6 +31,7 @@ RACE_RESULTS_COLUMNS = [
     "points", "position", "file_date", "created_date",
 ]
 RACE_RESULTS_PARTITIONS = ["race_year", "race_id"]
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 DRIVER_STANDING_KEYS = ["race_year", "driver_name", "driver_nationality", "team"]
 CONSTRUCTOR_STANDING_KEYS = ["race_year", "team"]
 STANDINGS_COLUMNS = ["total_points", "wins", "rank"]
@@ -75,7 +78,7 @@ def race_results_of_delivery(results: DataFrame, races: DataFrame, circuits: Dat
 
 
 def write_race_results(spark: SparkSession, lake: Lake, rows: DataFrame,
-                       delivered: DataFrame | None = None) -> None:
+                       delivered: DataFrame | None = None) -> list[int | None]:
     """Replace the races present in ``rows``; create the table on first use.
 
     ``delivered`` (a ``race_id`` column) names every race the delivery holds.
@@ -83,44 +86,42 @@ def write_race_results(spark: SparkSession, lake: Lake, rows: DataFrame,
     rows survive the dimension joins, or it now belongs to another season, the
     partitions it had are dropped.  Those are found in the partition metadata,
     so no data file is read, and they are dropped only after the new rows are
-    in place.
+    in place.  Returns the seasons that races have left this way; their
+    standings are out of date.
     """
     name = lake.table("race_results")
     existed = spark.catalog.tableExists(name)
     overwrite_partitions(spark, rows, name, RACE_RESULTS_PARTITIONS)
     if delivered is None or not existed:
-        return
+        return []
     stored = spark.sql(f"SHOW PARTITIONS {name}").select(
         F.regexp_extract("partition", r"race_year=([^/]*)", 1).alias("race_year"),
         F.regexp_extract("partition", r"race_id=([^/]*)", 1).alias("race_id"))
-    delivered_ids = delivered.select(F.col("race_id").cast("string").alias("race_id")).distinct()
-    kept = rows.select(F.col("race_year").cast("string").alias("race_year"),
-                       F.col("race_id").cast("string").alias("race_id")).distinct()
+    label = lambda column: F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION)).alias(column)
+    delivered_ids = delivered.select(label("race_id")).distinct()
+    kept = rows.select(label("race_year"), label("race_id")).distinct()
     stale = (stored.join(delivered_ids, "race_id", "left_semi")
              .join(kept, ["race_year", "race_id"], "left_anti").collect())
-    if stale:
-        specs = ", ".join(f"PARTITION (race_year = {int(r.race_year)}, race_id = {int(r.race_id)})"
-                          for r in stale if r.race_year.lstrip("-").isdigit()
-                          and r.race_id.lstrip("-").isdigit())
-        if specs:
-            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {specs}")
+    value = lambda text: None if text == NULL_PARTITION else int(text)
+    drop_partitions(spark, name, [{"race_year": value(r.race_year), "race_id": value(r.race_id)} for r in stale])
+    return [*{value(r.race_year) for r in stale}]
 
 
 def refresh_race_results(spark: SparkSession, lake: Lake, file_date: str,
-                         delivered: DataFrame | None = None) -> DataFrame:
+                         delivered: DataFrame | None = None) -> tuple[DataFrame, list[int | None]]:
     """Rebuild race_results for the races of one delivery from the processed layer.
 
     ``delivered`` may pass the delivery's conformed results directly (as the
     load just read them); otherwise they are found in the results table by
     ``file_date``, which reads every stored file's statistics.  Returns the
-    rows written, as a lazy DataFrame over the same small inputs.
+    rows written, as a lazy DataFrame over the same small inputs, and the
+    seasons that races of the delivery have left.
     """
     t = {n: spark.table(lake.table(n)) for n in ("races", "circuits", "drivers", "constructors")}
     results = delivered if delivered is not None else spark.table(lake.table("results"))
     rows = race_results_of_delivery(results, t["races"], t["circuits"], t["drivers"],
                                     t["constructors"], file_date)
-    write_race_results(spark, lake, rows, filter_batch(results, file_date))
-    return rows
+    return rows, write_race_results(spark, lake, rows, filter_batch(results, file_date))
 
 
 def standings(race_results: DataFrame, keys: list[str]) -> DataFrame:
@@ -143,7 +144,7 @@ def constructor_standings(race_results: DataFrame) -> DataFrame:
 
 
 def refresh_standings(spark: SparkSession, lake: Lake, file_date: str,
-                      seasons: DataFrame | None = None) -> DataFrame:
+                      seasons: DataFrame | None = None, left: Sequence[int | None] = ()) -> DataFrame:
     """Recompute both standings tables for exactly the seasons a delivery touched.
 
     Touched seasons are those of race_results rows from the delivery; pass
@@ -153,21 +154,31 @@ def refresh_standings(spark: SparkSession, lake: Lake, file_date: str,
     per calendar year), so they are collected and applied as a partition
     filter: only those seasons' folders are listed and read.  Each season is
     recomputed over all of its races and replaced whole; other seasons' files
-    stay as they are.  Returns the refreshed driver standings.
+    stay as they are.  ``left`` names seasons that lost a race to the delivery
+    (see :func:`write_race_results`): they are recomputed too, or dropped if no
+    race remains.  Returns the driver standings of the touched seasons.
     """
     race_results = spark.table(lake.table("race_results"))
     if seasons is None:
         seasons = filter_batch(race_results, file_date)
-    years = [r[0] for r in seasons.select("race_year").distinct().collect()]
-    affected = race_results.filter(F.col("race_year").isin(years)) if years \
-        else race_results.limit(0)
-    driver_table = lake.table("driver_standings")
-    overwrite_partitions(spark, driver_standings(affected), driver_table, ["race_year"])
-    overwrite_partitions(spark, constructor_standings(affected),
-                         lake.table("constructor_standings"), ["race_year"])
-    refreshed = spark.table(driver_table)
-    refreshed = refreshed.filter(F.col("race_year").isin(years)) if years else refreshed.limit(0)
-    return refreshed.select(*DRIVER_STANDING_KEYS, *STANDINGS_COLUMNS)
+    touched = [r[0] for r in seasons.select("race_year").distinct().collect()]
+    affected = in_seasons(race_results, [*touched, *left])
+    tables = {driver_standings: lake.table("driver_standings"),
+              constructor_standings: lake.table("constructor_standings")}
+    for compute, table in tables.items():
+        overwrite_partitions(spark, compute(affected), table, ["race_year"])
+    if left:
+        filled = {r[0] for r in affected.select("race_year").distinct().collect()}
+        for table in tables.values():
+            drop_partitions(spark, table, [{"race_year": year} for year in {*left} - filled])
+    return in_seasons(spark.table(lake.table("driver_standings")), touched).select(
+        *DRIVER_STANDING_KEYS, *STANDINGS_COLUMNS)
+
+
+def in_seasons(rows: DataFrame, years: Sequence[int | None]) -> DataFrame:
+    """Rows of some seasons, as a partition filter; None is the season of races without a year."""
+    chosen = F.col("race_year").isin([year for year in years if year is not None])
+    return rows.filter(chosen | F.col("race_year").isNull() if None in years else chosen)
 
 
 def scored_finishes(results: DataFrame, races: DataFrame, drivers: DataFrame,

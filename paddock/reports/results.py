@@ -147,9 +147,9 @@ def replay_race_results(spark: SparkSession, log: DeliveryLog, lake: Lake,
         delivered = log.conformed("results", file_date)
         rows = P.race_results_of_delivery(delivered, dims["races"], dims["circuits"],
                                           dims["drivers"], dims["constructors"], file_date)
-        P.write_race_results(spark, lake, rows, filter_batch(delivered, file_date))
+        left = P.write_race_results(spark, lake, rows, filter_batch(delivered, file_date))
         if refresh_standings:
-            P.refresh_standings(spark, lake, file_date, seasons=rows)
+            P.refresh_standings(spark, lake, file_date, seasons=rows, left=left)
     return dates
 
 

@@ -60,6 +60,10 @@ def create_table_as_select(spark: SparkSession, name: str, query: DataFrame) ->
     query.write.format("parquet").saveAsTable(name)
 
 
+#: Partitions that one statement drops at most.
+DROPPED_AT_ONCE = 500
+
+
 def table_columns(spark: SparkSession, name: str) -> list[str]:
     return spark.table(name).columns
 
@@ -102,15 +106,22 @@ def drop_partitions_and_append(spark: SparkSession, df: DataFrame, name: str,
         write_table(df.limit(0), name, "errorifexists", [partition_by])
     if is_external(spark, name):
         raise ValueError(f"{name} is external: dropped partitions would keep their files")
-    keys = [r[0] for r in df.select(partition_by).distinct().collect()]
-    if keys:
-        specs = ", ".join(f"PARTITION ({partition_by} = {_sql_literal(k)})" for k in keys)
-        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {specs}")
+    keys = df.select(partition_by).distinct().collect()
+    drop_partitions(spark, name, [{partition_by: key[0]} for key in keys])
     target = table_columns(spark, name)
     with session_settings(spark, SPREAD_WRITES):
         _rebalanced(align_columns(df, target), [partition_by]).write.insertInto(name)
 
 
+def drop_partitions(spark: SparkSession, name: str, partitions: list[dict]) -> None:
+    """Drop partitions given by their column values, a bounded number in each statement."""
+    for start in range(0, len(partitions), DROPPED_AT_ONCE):
+        specs = ", ".join(
+            f"PARTITION ({', '.join(f'{column} = {_sql_literal(value)}' for column, value in values.items())})"
+            for values in partitions[start:start + DROPPED_AT_ONCE])
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {specs}")
+
+
 def _sql_literal(value) -> str:
     if value is None:
         return "NULL"

@@ -1,10 +1,4 @@
-"""Scans of raw and stored files, always by a declared schema.
-
-These are thin on purpose: each is one Spark reader call with the options
-that make it behave (header handling, multi-line JSON, permissive parsing).
-Multi-line reading cannot split a file, so it is only switched on for inputs
-that need it.
-"""
+"""Reads of raw files that a delivery may leave out."""
 
 from __future__ import annotations
 
@@ -13,46 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def scan_csv_header(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A CSV file with a header line; fields bind to the schema by position."""
-    return spark.read.schema(schema).options(header="true", escape='"').csv(path)
-
-
-def scan_csv_folder(spark: SparkSession, path: str, schema: T.StructType,
-                    multiline: bool = False) -> DataFrame:
-    """Every headerless CSV part in a folder, as one table."""
-    return (spark.read.schema(schema)
-            .options(header="false", escape='"', multiLine=str(multiline).lower()).csv(path))
-
-
-def scan_json_lines(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """One JSON object per line; ``schema`` is a StructType or a DDL string."""
-    return spark.read.schema(schema).json(path)
-
-
-def scan_json_nested(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """JSON lines holding nested objects, read into struct columns."""
-    return spark.read.schema(schema).json(path)
-
-
-def scan_json_multiline(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """JSON documents spanning lines; a top-level array gives a row per element.
-
-    ``path`` may be a file or a folder of such documents.
-    """
-    return spark.read.schema(schema).option("multiLine", "true").json(path)
-
-
-def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Flat or partitioned Parquet; partition folders become columns."""
-    return spark.read.parquet(path)
-
-
-def scan_table(spark: SparkSession, name: str) -> DataFrame:
-    """A catalog table by qualified or bare name."""
-    return spark.table(name)
-
-
 def is_missing_path(error: AnalysisException) -> bool:
     return error.getCondition() == "PATH_NOT_FOUND"
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paddock.datasets import DATASETS, Dataset
+from paddock.lake import fresh_folder
 
 
 def schema_ddl(schema: T.StructType) -> str:
@@ -34,22 +35,11 @@ def table_over_files(spark: SparkSession, name: str, fmt: str, schema: T.StructT
     return spark.table(name)
 
 
-def table_over_csv(spark: SparkSession, name: str, schema: T.StructType, path: str,
-                   header: bool = True) -> DataFrame:
-    return table_over_files(spark, name, "csv", schema, path,
-                            {"header": str(header).lower(), "escape": '"'})
-
-
-def table_over_json(spark: SparkSession, name: str, schema: T.StructType, path: str,
-                    multiline: bool = False) -> DataFrame:
-    return table_over_files(spark, name, "json", schema, path,
-                            {"multiLine": str(multiline).lower()})
-
-
 def declare_raw_layer(spark: SparkSession, database: str, raw_root: str,
                       file_date: str) -> dict[str, DataFrame]:
     """Declare the eight raw tables of one delivery in ``database``."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    location = fresh_folder(spark, database)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     tables = {}
     for ds in DATASETS.values():
         tables[ds.name] = _declare(spark, f"{database}.{ds.name}", ds,

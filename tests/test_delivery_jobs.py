@@ -8,7 +8,7 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from paddock.lake import Lake, fresh_folder
 from paddock.plans import ingest as I
@@ -105,7 +105,42 @@ def test_results_stream_applies_each_delivery_once_and_resumes(spark, tmp_path):
     assert rows == {(1, 1, "2021-01-01"), (3, 2, "2021-01-08"), (4, 3, "2021-01-15")}
     again = run_until_caught_up(spark, lake, landing, checkpoint)
     assert again.count() == 3
-    progress = spark.table(lake.table("results_stream_progress"))
-    applied = progress.filter(F.col("file_date").isNotNull()).groupBy("file_date").count()
-    assert {r.file_date: r["count"] for r in applied.collect()} == {
-        "2021-01-01": 1, "2021-01-08": 1, "2021-01-15": 1}
+
+    # A second stream with a checkpoint of its own counts its batches from 0 again.
+    other = fresh_folder(spark, "2020-12-31") + "/landing"
+    write(f"{other}/2021-01-22/part-0.json", result(5, 4, 1, 1, 10.0) + "\n")
+    rows = run_until_caught_up(spark, lake, other, fresh_folder(spark, "checkpoint_test")).collect()
+    assert {(r.result_id, r.file_date) for r in rows} == {
+        (1, "2021-01-01"), (3, "2021-01-08"), (4, "2021-01-15"), (5, "2021-01-22")}
+
+
+def test_missing_snapshot_leaves_every_table_unchanged(spark, raw):
+    lake = Lake.fresh(spark, "missing_snapshot")
+    I.process_delivery(spark, lake, raw, "2021-01-01")
+    before = snapshot_of(spark, lake)
+    os.remove(f"{raw}/2021-01-08/drivers.json")
+    with pytest.raises(AnalysisException):
+        I.process_delivery(spark, lake, raw, "2021-01-08")
+    assert snapshot_of(spark, lake) == before
+
+
+def test_standings_follow_races_that_leave_a_season(spark, raw):
+    lake = Lake.fresh(spark, "season_change")
+    I.process_delivery(spark, lake, raw, "2021-01-01")
+    seasons = lambda table: {(r.race_year, r.total_points) for r in spark.table(lake.table(table)).collect()}
+    # Race 2 moves to 2021: driver 2 keeps only second place in race 1.
+    delivery(raw, "2021-01-08", [(1, 2020), (2, 2021)], [result(3, 2, 2, 1, 10.0)])
+    I.process_delivery(spark, lake, raw, "2021-01-08")
+    assert seasons("driver_standings") == {(2020, 10.0), (2020, 8.0), (2021, 10.0)}
+    assert seasons("constructor_standings") == {(2020, 18.0), (2021, 10.0)}
+    # Race 1 is sent again but its driver is unknown, so season 2020 has no rows left.
+    delivery(raw, "2021-01-15", [(1, 2020), (2, 2021)], [result(1, 1, 99, 1, 10.0)])
+    I.process_delivery(spark, lake, raw, "2021-01-15")
+    assert seasons("driver_standings") == seasons("constructor_standings") == {(2021, 10.0)}
+    # A race without a readable year gets one later.
+    delivery(raw, "2021-01-22", [(1, ""), (2, 2021)], [result(1, 1, 1, 1, 10.0)])
+    I.process_delivery(spark, lake, raw, "2021-01-22")
+    assert seasons("driver_standings") == {(None, 10.0), (2021, 10.0)}
+    delivery(raw, "2021-01-29", [(1, 2019), (2, 2021)], [result(1, 1, 1, 1, 10.0)])
+    I.process_delivery(spark, lake, raw, "2021-01-29")
+    assert seasons("driver_standings") == {(2019, 10.0), (2021, 10.0)}

@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import types as T
 
-from paddock.datasets import CIRCUITS_SCHEMA, DRIVERS_SCHEMA, PIT_STOPS_SCHEMA
+from paddock.datasets import CIRCUITS_SCHEMA, PIT_STOPS_SCHEMA
 from paddock.lake import Lake
 from paddock.sources import files as S
 from paddock.sources import raw_tables as RT
@@ -22,55 +22,18 @@ CSV = ("circuitId,circuitRef,name,location,country,lat,lng,alt,url\n"
        '1,a,"Quote ""A""",L,C,1.0,2.0,3.0,u\n2,b,\\N,L,C,x,2.0,3.0,u\n')
 
 
-def test_csv_scans(spark, tmp_path):
-    write(f"{tmp_path}/c.csv", CSV)
-    rows = S.scan_csv_header(spark, f"{tmp_path}/c.csv", CIRCUITS_SCHEMA).collect()
-    assert rows[0].name == 'Quote "A"' and rows[1].name == "\\N" and rows[1].lat is None
-    write(f"{tmp_path}/parts/a.csv", "1,a,A,L,C,1,2,3,u\n")
-    write(f"{tmp_path}/parts/b.csv", "2,b,B,L,C,1,2,3,u\n3,c,C,L,C,1,2,3,u\n")
-    assert S.scan_csv_folder(spark, f"{tmp_path}/parts", CIRCUITS_SCHEMA).count() == 3
-
-
-def test_json_scans(spark, tmp_path):
-    write(f"{tmp_path}/d.json", json.dumps({"driverId": 1, "name": {"forename": "A",
-                                                                    "surname": "B"}}) + "\n")
-    nested = S.scan_json_nested(spark, f"{tmp_path}/d.json", DRIVERS_SCHEMA).first()
-    assert nested.name.forename == "A"
-    lines = S.scan_json_lines(spark, f"{tmp_path}/d.json", "driverId BIGINT, driverRef STRING")
-    assert lines.first().driverId == 1
-    stops = [{"raceId": 1, "driverId": 1, "stop": "1"}, {"raceId": 1, "driverId": 2, "stop": "1"}]
-    write(f"{tmp_path}/p.json", json.dumps(stops, indent=2))
-    assert S.scan_json_multiline(spark, f"{tmp_path}/p.json", PIT_STOPS_SCHEMA).count() == 2
-    write(f"{tmp_path}/q/1.json", json.dumps(stops, indent=2))
-    write(f"{tmp_path}/q/2.json", json.dumps(stops[:1], indent=2))
-    assert S.scan_json_multiline(spark, f"{tmp_path}/q", PIT_STOPS_SCHEMA).count() == 3
-    # Without multi-line reading, an indented document gives no usable rows.
-    plain = spark.read.schema(PIT_STOPS_SCHEMA).json(f"{tmp_path}/p.json")
-    assert plain.filter("raceId is not null").count() == 0
-
-
 def test_missing_delivery_file_reads_as_no_rows(spark, tmp_path):
     missing = f"{tmp_path}/nowhere.csv"
-    df = S.read_or_empty(spark, lambda: S.scan_csv_header(spark, missing, CIRCUITS_SCHEMA),
+    df = S.read_or_empty(spark, lambda: spark.read.schema(CIRCUITS_SCHEMA).csv(missing),
                          CIRCUITS_SCHEMA)
     assert df.count() == 0 and df.schema == CIRCUITS_SCHEMA
 
 
-def test_parquet_and_table_scans(spark, tmp_path):
-    path = f"{tmp_path}/pq"
-    spark.createDataFrame([(1, 2000), (2, 2001)], "id int, race_year int") \
-        .write.partitionBy("race_year").parquet(path)
-    df = S.scan_parquet(spark, path)
-    assert sorted(df.columns) == ["id", "race_year"] and df.count() == 2
-    lake = Lake.fresh(spark, "source_tests")
-    df.write.mode("overwrite").saveAsTable(lake.table("t"))
-    assert S.scan_table(spark, lake.table("t")).count() == 2
-
-
 def test_tables_over_raw_files_read_in_place(spark, tmp_path):
     db = Lake.fresh(spark, "raw_tests").processed
     write(f"{tmp_path}/c.csv", CSV)
-    table = RT.table_over_csv(spark, f"{db}.circuits", CIRCUITS_SCHEMA, f"{tmp_path}/c.csv")
+    table = RT.table_over_files(spark, f"{db}.circuits", "csv", CIRCUITS_SCHEMA, f"{tmp_path}/c.csv",
+                                {"header": "true", "escape": '"'})
     assert table.count() == 2
     write(f"{tmp_path}/c.csv", CSV + "3,c,C,L,C,1,2,3,u\n")
     spark.catalog.refreshTable(f"{db}.circuits")
@@ -78,8 +41,8 @@ def test_tables_over_raw_files_read_in_place(spark, tmp_path):
     assert [f.name for f in spark.table(f"{db}.circuits").schema] == CIRCUITS_SCHEMA.names
     stops = [{"raceId": 1, "driverId": 1, "stop": "1", "lap": 3}]
     write(f"{tmp_path}/p.json", json.dumps(stops, indent=2))
-    pits = RT.table_over_json(spark, f"{db}.pit_stops", PIT_STOPS_SCHEMA,
-                              f"{tmp_path}/p.json", multiline=True)
+    pits = RT.table_over_files(spark, f"{db}.pit_stops", "json", PIT_STOPS_SCHEMA,
+                               f"{tmp_path}/p.json", {"multiLine": "true"})
     assert pits.first().lap == 3
     assert RT.schema_ddl(T.StructType([T.StructField("a", T.LongType())])) == "`a` BIGINT"
 
