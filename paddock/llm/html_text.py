@@ -21,7 +21,7 @@ from .batches import arrow_schema, slices, to_batch, tuples
 #: Markup of a page: comments, elements whose content is no text, and tags.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[/!?a-z][^>]*>",
+    r"|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[/!?a-z][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL)
 #: Elements inside a line of text; every other element starts a new block.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt "
@@ -149,7 +149,7 @@ def block_tree():
 def element_kind(tag: str, attributes: str, around: int) -> int:
     """What an element holds, given what the element around it holds."""
     words = {word for found in HINTS.findall(attributes) for word in WORD_IN_HINT.findall("".join(found).lower())}
-    if around < 0 or tag in ASIDE_TAGS or words & ASIDE_WORDS and tag not in ("html", "body", *MAIN_TAGS):
+    if around < 0 or tag in ASIDE_TAGS or words & ASIDE_WORDS and tag not in ("html", "body", "main"):
         return -1
     return 1 if tag in MAIN_TAGS or words & MAIN_WORDS else around
 
