@@ -62,9 +62,20 @@ def join_full(spark: SparkSession, root: str, **kw) -> DataFrame:
 def join_anti(spark: SparkSession, root: str, as_of: str | None = None, bound: int = 70,
               season: int = 2019) -> DataFrame:
     """Circuits below the bound hosting no race that season (NULL ids count as unmatched)."""
+    return _circuits_by_races(spark, root, "left_anti", as_of, bound, season)
+
+
+def join_semi(spark: SparkSession, root: str, as_of: str | None = None, bound: int = 70,
+              season: int = 2019) -> DataFrame:
+    """Circuits below the bound hosting a race that season, each once however many it hosts."""
+    return _circuits_by_races(spark, root, "left_semi", as_of, bound, season)
+
+
+def _circuits_by_races(spark: SparkSession, root: str, how: str, as_of: str | None, bound: int,
+                       season: int) -> DataFrame:
     circuits, races = _sides(spark, root, as_of, bound, season)
-    unmatched = circuits.join(races.select("circuit_id"), "circuit_id", "left_anti")
-    return unmatched.select("circuit_id", "circuit_ref", F.col("name").alias("circuit_name"),
+    chosen = circuits.join(races.select("circuit_id"), "circuit_id", how)
+    return chosen.select("circuit_id", "circuit_ref", F.col("name").alias("circuit_name"),
                             "location", "country", "latitude", "longitude", "altitude")
 
 
@@ -88,6 +99,10 @@ JOIN_INNER_SQL = _pairs_sql("INNER")
 JOIN_LEFT_SQL = _pairs_sql("LEFT")
 JOIN_RIGHT_SQL = _pairs_sql("RIGHT")
 JOIN_FULL_SQL = _pairs_sql("FULL")
+JOIN_SEMI_SQL = (f"SELECT circuitId AS circuit_id, circuitRef AS circuit_ref, name AS circuit_name, "
+                 f"location, country, lat AS latitude, lng AS longitude, alt AS altitude "
+                 f"FROM {_CIRCUITS} c WHERE EXISTS (SELECT 1 FROM {_RACES} r "
+                 f"WHERE r.circuitId = c.circuitId)")
 JOIN_ANTI_SQL = (f"SELECT circuitId AS circuit_id, circuitRef AS circuit_ref, name AS circuit_name, "
                  f"location, country, lat AS latitude, lng AS longitude, alt AS altitude "
                  f"FROM {_CIRCUITS} c WHERE NOT EXISTS (SELECT 1 FROM {_RACES} r "

@@ -141,3 +141,38 @@ FROM races
 WHERE file_date = (SELECT max(file_date) FROM races)
   AND (raceId IS NULL OR raceId NOT IN (SELECT raceId FROM results WHERE raceId IS NOT NULL))
 """
+
+
+def pit_stop_efficiency(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Number and median milliseconds of pit stops per season and team name.
+
+    A stop belongs to the team that the loaded results enter its driver for in that
+    race, and counts once per team however often either is repeated.
+    """
+    log = DeliveryLog(spark, root)
+    stops = log.loaded("pit_stops", as_of).groupBy("race_id", "driver_id", "stop").agg(
+        F.min("milliseconds").alias("milliseconds"))
+    races = log.snapshot("races", as_of).select("race_id", "race_year")
+    teams = log.snapshot("constructors", as_of).select("constructor_id", F.col("name").alias("team"))
+    entries = (log.loaded("results", as_of).select("race_id", "driver_id", "constructor_id")
+               .join(races, "race_id").join(teams, "constructor_id")
+               .select("race_id", "driver_id", "race_year", "team").distinct())
+    return stops.join(entries, ["race_id", "driver_id"]).groupBy("race_year", "team").agg(
+        F.count("*").alias("stops"), F.median("milliseconds").alias("median_ms"))
+
+
+PIT_STOP_EFFICIENCY_SQL = """
+WITH stops AS (
+    SELECT raceId, driverId, stop, min(milliseconds) AS ms FROM pit_stops p
+    WHERE file_date = (SELECT max(file_date) FROM pit_stops q WHERE q.raceId = p.raceId)
+    GROUP BY ALL),
+entries AS (
+    SELECT DISTINCT r.raceId, r.driverId, a.year AS race_year, c.name AS team
+    FROM results r
+    JOIN races a ON a.raceId = r.raceId AND a.file_date = (SELECT max(file_date) FROM races)
+    JOIN constructors c ON c.constructorId = r.constructorId
+        AND c.file_date = (SELECT max(file_date) FROM constructors)
+    WHERE r.file_date = (SELECT max(file_date) FROM results q WHERE q.raceId = r.raceId))
+SELECT race_year, team, count(*) AS stops, median(ms) AS median_ms
+FROM stops JOIN entries USING (raceId, driverId) GROUP BY ALL
+"""

@@ -29,6 +29,8 @@ CASES = [
     (C.join_right, C.JOIN_RIGHT_SQL, None),
     (C.join_full, C.JOIN_FULL_SQL, None),
     (C.join_anti, C.JOIN_ANTI_SQL, None),
+    (C.join_semi, C.JOIN_SEMI_SQL, None),
+    (RA.pit_stop_efficiency, RA.PIT_STOP_EFFICIENCY_SQL, None),
     (CA.driver_career, CA.DRIVER_CAREER_SQL, None),
     (CA.constructor_champions, CA.CONSTRUCTOR_CHAMPIONS_SQL, None),
 ]
