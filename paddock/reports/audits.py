@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.datasets import FACTS
-from paddock.sources.deliveries import DeliveryLog, loaded_state
+from paddock.sources.deliveries import DeliveryLog, newest_delivery
 
 SNAPSHOT_TABLES = ("circuits", "races", "constructors", "drivers")
 # Id column of each dimension, the first column of its raw schema.
@@ -28,8 +28,8 @@ def partition_row_counts(spark: SparkSession, root: str, as_of: str | None = Non
     """Rows per race in each loaded fact table, by table, highest race id first."""
     log = DeliveryLog(spark, root)
     counts = [
-        loaded_state(log.raw(t), as_of).groupBy(F.col("raceId").alias("race_id"))
-        .agg(F.count(F.lit(1)).alias("rows"))
+        newest_delivery(log.conformed(t, as_of).groupBy("race_id", "file_date").agg(
+            F.count(F.lit(1)).alias("rows")))
         .select(F.lit(t).alias("table_name"), "race_id", "rows")
         for t in FACTS
     ]
@@ -41,38 +41,34 @@ def check_delivery(spark: SparkSession, root: str) -> DataFrame:
 
     Per delivery and fact table: rows, exact repeats, rows whose race or
     driver is missing from the same delivery's snapshots (or NULL), and
-    distinct races an earlier delivery of the table already held.  The
-    snapshot key sets are small and distinct, so the lookups are joins that
-    adaptive execution broadcasts; no count is NULL.
+    distinct races an earlier delivery of the table already held.  Each fact
+    table is read once: its rows shrink to counts per delivery, race and driver,
+    and only those counts meet the snapshots.  No count is NULL.
     """
     log = DeliveryLog(spark, root)
-    race_keys = log.raw("races").select("raceId", "file_date").distinct() \
-        .withColumn("_race_known", F.lit(True))
-    driver_keys = log.raw("drivers").select("driverId", "file_date").distinct() \
-        .withColumn("_driver_known", F.lit(True))
+    known = lambda table, key: log.raw(table).select("file_date", key).distinct().withColumn("known", F.lit(True))
+    races, drivers = known("races", "raceId"), known("drivers", "driverId")
+    orphans = lambda rows: F.sum(F.when(F.col("known").isNull(), F.col(rows)).otherwise(0))
     frames = []
     for t in FACTS:
         rows = log.raw(t)
-        checked = (rows.join(race_keys, ["raceId", "file_date"], "left")
-                   .join(driver_keys, ["driverId", "file_date"], "left"))
-        counts = checked.groupBy("file_date").agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.col("_race_known").isNull()).alias("orphan_races"),
-            F.count_if(F.col("_driver_known").isNull()).alias("orphan_drivers"),
-        )
-        distinct = rows.distinct().groupBy("file_date").agg(F.count(F.lit(1)).alias("_distinct"))
-        pairs = rows.filter(F.col("raceId").isNotNull()).select("raceId", "file_date").distinct()
-        first = Window.partitionBy("raceId")
-        resent = (pairs.withColumn("_first", F.min("file_date").over(first))
-                  .groupBy("file_date")
-                  .agg(F.count_if(F.col("file_date") > F.col("_first")).alias("resent_races")))
+        entries = (rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
+                   .groupBy("file_date", "raceId", "driverId")
+                   .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("different")))
+        of_race = (entries.join(drivers, ["file_date", "driverId"], "left").groupBy("file_date", "raceId")
+                   .agg(F.sum("rows").alias("rows"), F.sum("different").alias("different"),
+                        orphans("rows").alias("orphan_drivers"))
+                   .withColumn("first_date", F.min("file_date").over(Window.partitionBy("raceId"))))
+        resent = F.col("raceId").isNotNull() & (F.col("file_date") > F.col("first_date"))
         frames.append(
-            counts.join(distinct, "file_date").join(resent, "file_date", "left").select(
-                "file_date", F.lit(t).alias("table_name"), "rows",
-                (F.col("rows") - F.col("_distinct")).alias("repeated_rows"),
-                "orphan_races", "orphan_drivers",
-                F.coalesce("resent_races", F.lit(0)).cast("bigint").alias("resent_races"),
-            ))
+            of_race.join(races, ["file_date", "raceId"], "left").groupBy("file_date").agg(
+                F.sum("rows").alias("rows"),
+                (F.sum("rows") - F.sum("different")).alias("repeated_rows"),
+                orphans("rows").alias("orphan_races"),
+                F.sum("orphan_drivers").alias("orphan_drivers"),
+                F.count_if(resent).alias("resent_races"))
+            .select("file_date", F.lit(t).alias("table_name"), "rows", "repeated_rows", "orphan_races",
+                    "orphan_drivers", "resent_races"))
     return _union(frames)
 
 

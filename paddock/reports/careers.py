@@ -36,12 +36,15 @@ def driver_career(spark: SparkSession, root: str, as_of: str | None = None) -> D
         F.min("name").alias("driver_name"))
     seasons = log.snapshot("races", as_of).groupBy("race_id").agg(
         F.min("race_year").alias("race_year"))
-    rows = entries.join(seasons, "race_id", "left")
-    career = rows.groupBy("driver_id").agg(
+    ever = lambda condition: F.coalesce(F.max(condition), F.lit(False)).cast("int")
+    races = entries.groupBy("driver_id", "race_id").agg(
+        ever(F.col("position") == 1).alias("won"), ever(F.col("position") <= 3).alias("podium"),
+        F.sum("points").alias("points"))
+    career = races.join(seasons, "race_id", "left").groupBy("driver_id").agg(
         F.count_distinct("race_year").alias("seasons"),
-        F.count_distinct("race_id").alias("starts"),
-        F.count_distinct(F.when(F.col("position") == 1, F.col("race_id"))).alias("wins"),
-        F.count_distinct(F.when(F.col("position") <= 3, F.col("race_id"))).alias("podiums"),
+        F.count("race_id").alias("starts"),
+        F.sum("won").alias("wins"),
+        F.sum("podium").alias("podiums"),
         F.sum("points").alias("total_points"),
         F.min("race_year").alias("first_season"),
         F.max("race_year").alias("last_season"),

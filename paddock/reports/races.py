@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.sources.deliveries import DeliveryLog
+from paddock.sources.deliveries import DeliveryLog, newest_delivery
+from paddock.staging import staged
 
 # Rank error bound of the approximate quantiles is 1/QUANTILE_ACCURACY of the
 # race's lap count.
@@ -21,10 +22,9 @@ QUANTILE_ACCURACY = 10_000
 
 def fastest_laps(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """The fastest lap of each race: who set it and on which lap (ties give several rows)."""
-    laps = DeliveryLog(spark, root).loaded("lap_times", as_of).filter(
-        F.col("milliseconds").isNotNull())
-    best = laps.groupBy("race_id").agg(F.min("milliseconds").alias("milliseconds"))
-    return (laps.join(best, ["race_id", "milliseconds"], "left_semi")
+    laps = DeliveryLog(spark, root).conformed("lap_times", as_of)
+    best = newest_delivery(laps.groupBy("race_id", "file_date").agg(F.min("milliseconds").alias("milliseconds")))
+    return (laps.join(staged(best, "fastest-times"), ["race_id", "file_date", "milliseconds"], "left_semi")
             .groupBy("race_id", "driver_id", "lap")
             .agg(F.min("milliseconds").alias("milliseconds"), F.min("time").alias("time")))
 
@@ -47,21 +47,24 @@ def pit_stop_summary(spark: SparkSession, root: str, as_of: str | None = None) -
 
 def laps_led(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """Per race and driver, the distinct laps completed in first place."""
-    leading = DeliveryLog(spark, root).loaded("lap_times", as_of).filter(F.col("position") == 1)
-    return leading.groupBy("race_id", "driver_id").agg(
-        F.count_distinct("lap").alias("laps_led"), F.min("lap").alias("first_led"))
+    led = F.when(F.col("position") == 1, F.col("lap"))
+    drivers = DeliveryLog(spark, root).conformed("lap_times", as_of).groupBy(
+        "race_id", "driver_id", "file_date").agg(
+        F.count_distinct(led).alias("laps_led"), F.min(led).alias("first_led"),
+        F.count_if(F.col("position") == 1).alias("rows_led"))
+    return newest_delivery(drivers).filter("rows_led > 0").select(
+        "race_id", "driver_id", "laps_led", "first_led")
 
 
 def lap_time_quantiles(spark: SparkSession, root: str, as_of: str | None = None,
                        accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Exact lap count and approximate median and 90th-percentile lap time per race."""
-    laps = DeliveryLog(spark, root).loaded("lap_times", as_of).filter(
-        F.col("milliseconds").isNotNull())
-    return laps.groupBy("race_id").agg(
+    races = DeliveryLog(spark, root).conformed("lap_times", as_of).groupBy("race_id", "file_date").agg(
         F.count("milliseconds").alias("laps"),
         F.percentile_approx("milliseconds", 0.5, accuracy).alias("p50"),
         F.percentile_approx("milliseconds", 0.9, accuracy).alias("p90"),
     )
+    return newest_delivery(races).filter("laps > 0").drop("file_date")
 
 
 def qualifying_to_finish(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ such a log give the state the incremental loads would have produced:
   latest delivery not after D that holds the race (repeats kept), which is
   exactly what replacing whole races delivery by delivery leaves behind.
 
-Both are plain filters and a semi join, so Catalyst pushes them to the scan.
+A snapshot is a filter that Catalyst pushes to the scan; loaded state is a semi join.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.datasets import DATASETS
+from paddock.staging import staged
 
 
 def read_log(spark: SparkSession, root: str, dataset: str) -> DataFrame:
@@ -44,26 +45,28 @@ def up_to(log: DataFrame, as_of: str | None) -> DataFrame:
     return log if as_of is None else log.filter(F.col("file_date") <= F.lit(as_of))
 
 
+def newest_delivery(rows: DataFrame, race_key: str = "race_id") -> DataFrame:
+    """Of rows grouped by race and delivery, those of each race's latest delivery.
+
+    Call it on aggregates of a fact table, which are small: the window then never
+    sorts the fact rows.
+    """
+    newest = F.max("file_date").over(Window.partitionBy(race_key))
+    return rows.withColumn("_newest", newest).filter(F.col("file_date") == F.col("_newest")).drop("_newest")
+
+
 def loaded_state(log: DataFrame, as_of: str | None = None, race_key: str = "raceId") -> DataFrame:
     """Per race, the rows of the latest delivery not after ``as_of`` holding it.
 
-    The fact rows are first reduced to their distinct (race, delivery) pairs,
-    a hash aggregate with partial aggregation in every task; the latest date
-    of each race is then picked by a window over that small set (races times
-    deliveries).  A text maximum taken directly over the fact rows would be a
-    sort-based aggregate that sorts every input split, and Catalyst folds a
-    maximum over a distinct back into exactly that, hence the window.  The
-    latest pairs are joined back with a null-safe semi join, which adaptive
-    execution broadcasts when its measured size is small (the fact side is
-    then never shuffled for this step) and otherwise runs as a sort-merge join
-    with skew splitting.
+    The latest delivery of each race, one small row per race, is found first and
+    staged, so the plan of the semi join knows its size: it is broadcast while it is
+    small, and the fact rows are not shuffled.  Reports that only need aggregates of
+    the rows do without the join, see :func:`newest_delivery`.
     """
     rows = up_to(log, as_of)
     pairs = rows.select(race_key, "file_date").distinct()
-    newest = F.max("file_date").over(Window.partitionBy(race_key))
-    latest = (pairs.withColumn("_latest", newest)
-              .filter(F.col("file_date") == F.col("_latest")).select(race_key, "_latest"))
-    cond = rows[race_key].eqNullSafe(latest[race_key]) & (rows["file_date"] == latest["_latest"])
+    latest = staged(newest_delivery(pairs, race_key), "latest-deliveries").toDF("_race", "_latest")
+    cond = rows[race_key].eqNullSafe(latest["_race"]) & (rows["file_date"] == latest["_latest"])
     return rows.join(latest, cond, "left_semi")
 
 

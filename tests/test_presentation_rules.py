@@ -198,9 +198,17 @@ def test_resent_race_keeps_only_its_latest_delivery(spark, tmp_path):
     assert [(r.race_id, r.race_year, r.file_date) for r in one_pass] == [(2, 2001, "d2")]
 
 
-def test_latest_delivery_never_sorts_fact_rows(spark, small_dir, capsys):
-    from paddock.sources.deliveries import DeliveryLog, loaded_state
-    loaded_state(DeliveryLog(spark, small_dir).raw("lap_times")).explain()
+def test_loaded_state_neither_sorts_nor_shuffles_fact_rows(spark, small_dir, capsys):
+    from paddock.lake import session_settings
+    from paddock.sources.deliveries import DeliveryLog, loaded_state, newest_delivery
+    laps = DeliveryLog(spark, small_dir).raw("lap_times")
+    newest_delivery(laps.select("raceId", "file_date").distinct(), "raceId").explain()
     plan = capsys.readouterr().out
     assert "HashAggregate(keys=[raceId" in plan
     assert "SortAggregate" not in plan
+    # With this limit the lap times count as a large table.
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "200000"}):
+        loaded_state(laps).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan
+    assert "Exchange hashpartitioning" not in plan

@@ -143,3 +143,17 @@ def test_views(spark, tiny_dir):
     assert S.query_temp_view(spark, tiny_dir, season=1990).count() == n
     assert S.query_global_temp_view(spark, tiny_dir, season=1990).count() == n
     assert S.query_permanent_view(spark, tiny_dir, season=1990).count() == n
+
+
+def test_latest_delivery_counts_even_without_times(spark, tmp_path):
+    """Race 1 is sent again with neither times nor places: nothing of its first delivery comes back."""
+    columns = "raceId long, driverId long, lap int, position int, time string, milliseconds int, file_date string"
+    spark.createDataFrame([
+        (1, 1, 1, 1, "1:30.000", 90000, "2021-01-01"), (1, 1, 1, None, None, None, "2021-01-08"),
+        (2, 1, 1, 2, "1:31.000", 91000, "2021-01-01"), (2, 2, 1, 1, "1:31.000", 91000, "2021-01-01"),
+        (2, 2, 1, 1, "1:31.000", 91000, "2021-01-01"), (2, 2, 2, 1, "1:40.000", 100000, "2021-01-01"),
+    ], columns).write.parquet(str(tmp_path / "lap_times.parquet"))
+    rows = lambda report: sorted(map(tuple, report(spark, str(tmp_path)).collect()))
+    assert rows(RA.fastest_laps) == [(2, 1, 1, 91000, "1:31.000"), (2, 2, 1, 91000, "1:31.000")]
+    assert rows(RA.laps_led) == [(2, 2, 2, 1)]
+    assert rows(RA.lap_time_quantiles) == [(2, 4, 91000, 100000)]
