@@ -9,7 +9,7 @@ dimension snapshots.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.lake import Lake
@@ -70,6 +70,21 @@ FROM race_results
 GROUP BY race_year, team
 """
 
+STANDINGS_PROGRESSION_SQL = RACE_RESULTS_AS_OF_SQL + """,
+placed AS (
+    SELECT r.*, a.round FROM race_results r
+    JOIN (SELECT DISTINCT raceId, file_date, round FROM races) a
+      ON a.raceId = r.race_id AND a.file_date = r.file_date)
+SELECT s.race_year, s.round, p.driver_name, p.driver_nationality, p.team,
+       CAST(sum(p.points) AS DOUBLE) AS total_points, count(*) FILTER (p.position = 1) AS wins,
+       CAST(rank() OVER (PARTITION BY s.race_year, s.round
+                         ORDER BY sum(p.points) DESC NULLS LAST, count(*) FILTER (p.position = 1) DESC)
+            AS INTEGER) AS rank
+FROM (SELECT DISTINCT race_year, round FROM placed) s
+JOIN placed p ON p.race_year = s.race_year AND p.round <= s.round
+GROUP BY s.race_year, s.round, p.driver_name, p.driver_nationality, p.team
+"""
+
 SEASON_CHAMPIONS_SQL = "SELECT race_year, driver_name, driver_nationality, team, total_points, wins " \
     "FROM (" + DRIVER_STANDINGS_SQL + ") WHERE rank = 1"
 
@@ -182,6 +197,26 @@ def season_champions(spark: SparkSession, root: str, as_of: str | None = None) -
                                                         "wins")
 
 
+def standings_progression(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Driver standings after every round of each season, over the rounds up to it.
+
+    Points are summed per round first.  A total then holds until the round in which its
+    driver next takes part, so the rounds between repeat it.
+    """
+    log = DeliveryLog(spark, root)
+    rounds = log.conformed("races", as_of).select("race_id", "file_date", "round").distinct()
+    rows = race_results_as_of(log, as_of).join(rounds, ["race_id", "file_date"])
+    entry = Window.partitionBy(*P.DRIVER_STANDING_KEYS).orderBy("round")
+    totals = rows.groupBy(*P.DRIVER_STANDING_KEYS, "round").agg(
+        F.sum("points").alias("points"), F.count_if(F.col("position") == 1).alias("won"),
+    ).select(*P.DRIVER_STANDING_KEYS, F.col("round").alias("since"), F.lead("round").over(entry).alias("until"),
+             F.sum("points").over(entry).alias("total_points"), F.sum("won").over(entry).alias("wins"))
+    seasons = rows.select("race_year", "round").distinct()
+    held = totals.join(seasons, "race_year").filter("round >= since AND (until IS NULL OR round < until)")
+    return rank_within(held, ["race_year", "round"], ["total_points", "wins"]).select(
+        "race_year", "round", *P.DRIVER_STANDING_KEYS[1:], *P.STANDINGS_COLUMNS)
+
+
 def refresh_standings(spark: SparkSession, root: str, as_of: str | None = None,
                       lake: Lake | None = None) -> DataFrame:
     """Replay deliveries up to ``as_of``, refreshing standings after each.

@@ -8,6 +8,8 @@ import pytest
 from paddock.reports import audits as AU
 from paddock.reports import calendar as C
 from paddock.reports import careers as CA
+from paddock.reports import history as H
+from paddock.reports import pace as PA
 from paddock.reports import races as RA
 from paddock.reports import results as R
 from paddock.reports import storage as S
@@ -33,6 +35,12 @@ CASES = [
     (RA.pit_stop_efficiency, RA.PIT_STOP_EFFICIENCY_SQL, None),
     (CA.driver_career, CA.DRIVER_CAREER_SQL, None),
     (CA.constructor_champions, CA.CONSTRUCTOR_CHAMPIONS_SQL, None),
+    (H.driver_history, H.DRIVER_HISTORY_SQL, None),
+    (H.result_corrections, H.RESULT_CORRECTIONS_SQL, None),
+    (PA.race_gaps, PA.RACE_GAPS_SQL, None),
+    (PA.stint_pace, PA.STINT_PACE_SQL, None),
+    (PA.teammate_comparison, PA.TEAMMATE_COMPARISON_SQL, None),
+    (R.standings_progression, R.STANDINGS_PROGRESSION_SQL, None),
 ]
 
 
