@@ -12,10 +12,12 @@ an old delivery reverts what it holds; replay in date order.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from paddock.datasets import DATASETS, Dataset
 from paddock.lake import PRESENTATION_TABLES, PROCESSED_TABLES, Lake
@@ -43,6 +45,32 @@ def read_delivery(spark: SparkSession, dataset: Dataset, raw_root: str, file_dat
     return dataset.conform(raw, data_source, file_date)
 
 
+def read_deliveries(spark: SparkSession, dataset: Dataset, raw_root: str) -> DataFrame:
+    """The raw files of one dataset in all deliveries, with the ``file_date`` of their folder.
+
+    Folders whose names are no dates are left out.
+    """
+    folder = rf"/(\d{{4}}-\d{{2}}-\d{{2}})/{re.escape(dataset.path)}(?:/[^/]*)?$"
+    date = F.regexp_extract(F.col("_metadata.file_path"), folder, 1)
+    dated = StructType([*dataset.schema.fields, StructField("file_date", StringType())])
+    return read_or_empty(
+        spark, lambda: dataset.read(spark, dataset.delivery_path(raw_root, "*")).withColumn("file_date", date),
+        dated).filter("file_date <> ''")
+
+
+def delivery_row_counts(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Rows per delivery and dataset in the raw files, 0 where a delivery lacks the dataset.
+
+    Needs no table, so it can run before a delivery is loaded.  Its counts are those
+    that :func:`ingest_batch` reports afterwards.
+    """
+    counts = reduce(DataFrame.unionByName, (
+        read_deliveries(spark, dataset, raw_root).groupBy("file_date").agg(F.count(F.lit(1)).alias("rows"))
+        .select("file_date", F.lit(name).alias("table_name"), "rows") for name, dataset in DATASETS.items()))
+    return counts.groupBy("file_date").pivot("table_name", [*DATASETS]).agg(F.sum("rows")).unpivot(
+        "file_date", [*DATASETS], "table_name", "rows").fillna(0, ["rows"])
+
+
 def ingest(spark: SparkSession, lake: Lake, name: str, raw_root: str, file_date: str,
            data_source: str = "") -> DataFrame:
     """Load one dataset of one delivery into its processed table.

@@ -24,6 +24,7 @@ from paddock.operators.filters import filter_batch
 from paddock.operators.joins import join_star
 from paddock.operators.ranking import rank_within
 from paddock.sinks.tables import create_table_as_select, drop_partitions, overwrite_partitions
+from paddock.staging import staged
 
 RACE_RESULTS_COLUMNS = [
     "race_id", "race_year", "race_name", "race_date", "circuit_location", "driver_name",
@@ -114,13 +115,13 @@ def refresh_race_results(spark: SparkSession, lake: Lake, file_date: str,
     ``delivered`` may pass the delivery's conformed results directly (as the
     load just read them); otherwise they are found in the results table by
     ``file_date``, which reads every stored file's statistics.  Returns the
-    rows written, as a lazy DataFrame over the same small inputs, and the
-    seasons that races of the delivery have left.
+    rows written, joined once and staged, and the seasons that races of the
+    delivery have left.
     """
     t = {n: spark.table(lake.table(n)) for n in ("races", "circuits", "drivers", "constructors")}
     results = delivered if delivered is not None else spark.table(lake.table("results"))
-    rows = race_results_of_delivery(results, t["races"], t["circuits"], t["drivers"],
-                                    t["constructors"], file_date)
+    rows = staged(race_results_of_delivery(results, t["races"], t["circuits"], t["drivers"],
+                                           t["constructors"], file_date), "delivered-race-results")
     return rows, write_race_results(spark, lake, rows, filter_batch(results, file_date))
 
 
@@ -143,7 +144,7 @@ def constructor_standings(race_results: DataFrame) -> DataFrame:
     return standings(race_results, CONSTRUCTOR_STANDING_KEYS)
 
 
-def refresh_standings(spark: SparkSession, lake: Lake, file_date: str,
+def refresh_standings(spark: SparkSession, lake: Lake, file_date: str | None = None,
                       seasons: DataFrame | None = None, left: Sequence[int | None] = ()) -> DataFrame:
     """Recompute both standings tables for exactly the seasons a delivery touched.
 

@@ -17,8 +17,10 @@ from paddock.operators import aggregates
 from paddock.operators.filters import filter_batch
 from paddock.operators.ranking import rank_within
 from paddock.plans import presentation as P
+from paddock.plans import repairs
 from paddock.sinks.tables import create_table_as_select
 from paddock.sources.deliveries import DeliveryLog
+from paddock.staging import staged
 
 DIMENSIONS_OF_RESULTS = ("races", "circuits", "drivers", "constructors")
 
@@ -148,24 +150,24 @@ def race_results_as_of(log: DeliveryLog, as_of: str | None = None) -> DataFrame:
 
 
 def replay_race_results(spark: SparkSession, log: DeliveryLog, lake: Lake,
-                        as_of: str | None = None, refresh_standings: bool = False) -> list[str]:
+                        as_of: str | None = None, refresh_standings: bool = False) -> dict[str, DataFrame]:
     """Apply every results delivery up to ``as_of`` to the lake in date order.
 
     Each delivery keeps only its own results, joins them to its own snapshots
     and replaces exactly its races in race_results; with ``refresh_standings``
     the seasons it touched are then recomputed in both standings tables.
-    Returns the dates applied.
+    Returns the driver standings of those seasons for each delivery date.
     """
-    dates = log.dates("results", as_of)
-    for file_date in dates:
+    refreshed = {}
+    for file_date in log.dates("results", as_of):
         dims = {n: log.snapshot(n, file_date) for n in DIMENSIONS_OF_RESULTS}
         delivered = log.conformed("results", file_date)
-        rows = P.race_results_of_delivery(delivered, dims["races"], dims["circuits"],
-                                          dims["drivers"], dims["constructors"], file_date)
+        rows = staged(P.race_results_of_delivery(delivered, dims["races"], dims["circuits"], dims["drivers"],
+                                                 dims["constructors"], file_date), "delivered-race-results")
         left = P.write_race_results(spark, lake, rows, filter_batch(delivered, file_date))
         if refresh_standings:
-            P.refresh_standings(spark, lake, file_date, seasons=rows, left=left)
-    return dates
+            refreshed[file_date] = P.refresh_standings(spark, lake, seasons=rows, left=left)
+    return refreshed
 
 
 def race_results(spark: SparkSession, root: str, as_of: str | None = None,
@@ -229,14 +231,25 @@ def refresh_standings(spark: SparkSession, root: str, as_of: str | None = None,
     log = DeliveryLog(spark, root)
     deliveries = log.all_dates(as_of)
     target = as_of or (deliveries[-1] if deliveries else None)
-    replay_race_results(spark, log, lake, as_of, refresh_standings=True)
-    standings_table = lake.table("driver_standings")
-    if not spark.catalog.tableExists(standings_table):
-        return P.driver_standings(race_results_as_of(log, as_of)).limit(0)
-    race_rows = spark.table(lake.table("race_results"))
-    touched = race_rows.filter(F.col("file_date") == F.lit(target)).select("race_year").distinct()
-    return (spark.table(standings_table).join(touched, "race_year", "left_semi")
-            .select(*P.DRIVER_STANDING_KEYS, *P.STANDINGS_COLUMNS))
+    refreshed = replay_race_results(spark, log, lake, as_of, refresh_standings=True)
+    if target in refreshed:
+        return refreshed[target]
+    return P.driver_standings(race_results_as_of(log, as_of)).limit(0)
+
+
+def reprocess_stale_races(spark: SparkSession, root: str, as_of: str | None = None,
+                          lake: Lake | None = None) -> DataFrame:
+    """Replay deliveries up to ``as_of``, then bring races up to date with that day's snapshots.
+
+    Returns the races that were out of date, see :func:`paddock.plans.repairs.reprocess_stale_races`.
+    """
+    lake = lake or Lake.fresh(spark, "stale")
+    log = DeliveryLog(spark, root)
+    if not spark.catalog.tableExists(lake.table("race_results")):
+        replay_race_results(spark, log, lake, as_of, refresh_standings=True)
+    current = P.denormalise_results(log.loaded("results", as_of),
+                                    *(log.snapshot(name, as_of) for name in DIMENSIONS_OF_RESULTS))
+    return repairs.reprocess_stale_races(spark, lake, current)
 
 
 def scored_finishes_as_of(log: DeliveryLog, as_of: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 
 from paddock.lake import Lake, fresh_folder
 from paddock.plans import ingest as I
+from paddock.plans import repairs
 from paddock.streaming.deliveries import run_until_caught_up
 
 
@@ -144,3 +145,43 @@ def test_standings_follow_races_that_leave_a_season(spark, raw):
     delivery(raw, "2021-01-29", [(1, 2019), (2, 2021)], [result(1, 1, 1, 1, 10.0)])
     I.process_delivery(spark, lake, raw, "2021-01-29")
     assert seasons("driver_standings") == {(2019, 10.0), (2021, 10.0)}
+
+
+@pytest.mark.parametrize("undone", ["2021-01-01", "2021-01-08"])
+def test_undone_delivery_leaves_no_trace(spark, raw, undone):
+    dates = ["2021-01-01", "2021-01-08"]
+    lake, clean = Lake.fresh(spark, "undone"), Lake.fresh(spark, "clean")
+    I.rebuild_layers(spark, lake, raw, dates)
+    I.rebuild_layers(spark, clean, raw, [date for date in dates if date != undone])
+    repairs.rollback_delivery(spark, lake, raw, dates, undone)
+    if undone == dates[-1]:
+        assert snapshot_of(spark, lake) == snapshot_of(spark, clean)
+    else:  # Snapshots stay; races that only this delivery held are gone.
+        assert {(r.race_id, r.file_date) for r in spark.table(lake.table("results")).collect()} == {
+            (2, "2021-01-08"), (3, "2021-01-08")}
+    before = snapshot_of(spark, lake)
+    repairs.rollback_delivery(spark, lake, raw, dates, undone)
+    assert snapshot_of(spark, lake) == before
+
+
+def test_only_stale_races_are_reprocessed(spark, raw):
+    lake = Lake.fresh(spark, "stale_races")
+    I.process_delivery(spark, lake, raw, "2021-01-01")
+    # The next delivery moves race 1 to 2019 without sending its results again.
+    delivery(raw, "2021-01-08", [(1, 2019), (2, 2020)], [result(3, 2, 2, 1, 10.0)])
+    I.process_delivery(spark, lake, raw, "2021-01-08")
+    stale = repairs.reprocess_stale_races(spark, lake)
+    assert [tuple(r) for r in stale.collect()] == [(1, 2, 2)]
+    standings = {(r.race_year, r.driver_name, r.total_points)
+                 for r in spark.table(lake.table("driver_standings")).collect()}
+    assert standings == {(2019, "F1 S1", 10.0), (2019, "F2 S2", 8.0), (2020, "F2 S2", 10.0)}
+    assert repairs.reprocess_stale_races(spark, lake).count() == 0
+
+
+def test_raw_rows_are_counted_before_loading(spark, raw):
+    os.remove(f"{raw}/2021-01-08/pit_stops.json")
+    counts = {(r.file_date, r.table_name): r.rows for r in I.delivery_row_counts(spark, raw).collect()}
+    assert counts[("2021-01-01", "results")] == 3 and counts[("2021-01-08", "pit_stops")] == 0
+    for date in ("2021-01-01", "2021-01-08"):
+        loaded = I.ingest_batch(spark, Lake.fresh(spark, "counted"), raw, date).collect()
+        assert {(date, r.table_name): r.rows for r in loaded} == {k: n for k, n in counts.items() if k[0] == date}
