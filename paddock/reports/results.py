@@ -87,6 +87,23 @@ JOIN placed p ON p.race_year = s.race_year AND p.round <= s.round
 GROUP BY s.race_year, s.round, p.driver_name, p.driver_nationality, p.team
 """
 
+STALE_RACES_SQL = "WITH " + LOADED_RESULTS_CTE + "".join(f""",
+{name} AS (
+    SELECT r.raceId AS race_id, ra.year, ra.name AS race, ra.date, CASE WHEN ra.time LIKE '__:__:__' THEN ra.time END,
+           c.location, struct_extract(d.name, 'forename') || ' ' || struct_extract(d.name, 'surname') AS driver,
+           d.number, d.nationality, k.name AS team, r.grid, r.fastestLap, r.time AS race_time, r.points, r.position
+    FROM loaded_results r
+    JOIN races ra ON ra.raceId = r.raceId AND ra.file_date = {date}
+    JOIN circuits c ON c.circuitId = ra.circuitId AND c.file_date = {date}
+    JOIN drivers d ON d.driverId = r.driverId AND d.file_date = {date}
+    JOIN constructors k ON k.constructorId = r.constructorId AND k.file_date = {date})"""
+    for name, date in (("stored", "r.file_date"), ("current", "(SELECT max(file_date) FROM races)"))) + """
+SELECT race_id, (SELECT count(*) FROM stored s WHERE s.race_id = d.race_id) AS stored_rows,
+       (SELECT count(*) FROM current c WHERE c.race_id = d.race_id) AS current_rows
+FROM (SELECT race_id FROM (SELECT * FROM stored EXCEPT ALL SELECT * FROM current)
+      UNION SELECT race_id FROM (SELECT * FROM current EXCEPT ALL SELECT * FROM stored)) d
+"""
+
 SEASON_CHAMPIONS_SQL = "SELECT race_year, driver_name, driver_nationality, team, total_points, wins " \
     "FROM (" + DRIVER_STANDINGS_SQL + ") WHERE rank = 1"
 

@@ -165,3 +165,24 @@ def test_latest_delivery_counts_even_without_times(spark, tmp_path):
     assert rows(RA.fastest_laps) == [(2, 1, 1, 91000, "1:31.000"), (2, 2, 1, 91000, "1:31.000")]
     assert rows(RA.laps_led) == [(2, 2, 2, 1)]
     assert rows(RA.lap_time_quantiles) == [(2, 4, 91000, 100000)]
+
+
+def test_stale_races_match_reference_sql(spark, tiny_dir):
+    assert assert_same(R.reprocess_stale_races(spark, tiny_dir), tiny_dir, R.STALE_RACES_SQL) > 0
+
+
+def test_corrections_of_a_race_sent_again(spark, tmp_path):
+    """Race 1 is sent again: entry 1 loses its win, entry 2 goes, entry 3 is new and entry 4 stays."""
+    columns = ("resultId long, raceId long, driverId long, constructorId long, number int, grid int, position int, "
+               "positionText string, positionOrder int, points float, laps int, time string, milliseconds int, "
+               "fastestLap int, rank int, fastestLapTime string, fastestLapSpeed float, statusId string, "
+               "file_date string")
+    entry = lambda result, driver, position, points, date: (
+        result, 1, driver, 1, 1, 1, position, "", 1, points, 50, "", None, None, None, "", None, "1", date)
+    spark.createDataFrame([
+        entry(1, 1, 1, 10.0, "d1"), entry(2, 2, 2, 8.0, "d1"), entry(4, 4, None, None, "d1"),
+        entry(1, 1, 2, 8.0, "d2"), entry(1, 1, 2, 8.0, "d2"), entry(3, 3, 1, 10.0, "d2"),
+        entry(4, 4, None, None, "d2")], columns).write.parquet(str(tmp_path / "results.parquet"))
+    got = sorted(map(tuple, H.result_corrections(spark, str(tmp_path)).collect()))
+    assert got == [("d2", 1, 1, 1, "changed", 1, 2, 10.0, 8.0), ("d2", 1, 2, 2, "removed", 2, None, 8.0, None),
+                   ("d2", 1, 3, 3, "added", None, 1, None, 10.0)]
