@@ -30,6 +30,7 @@ from paddock.plans.presentation import (
 )
 from paddock.sinks.tables import drop_partitions_and_append, overwrite_partitions, write_table
 from paddock.sources.files import read_or_empty
+from paddock.staging import staged
 
 
 def read_delivery(spark: SparkSession, dataset: Dataset, raw_root: str, file_date: str,
@@ -79,15 +80,19 @@ def ingest(spark: SparkSession, lake: Lake, name: str, raw_root: str, file_date:
     """
     if not file_date:
         raise ValueError("a file date is required")
-    dataset = DATASETS[name]
-    rows = read_delivery(spark, dataset, raw_root, file_date, data_source)
+    rows = read_delivery(spark, DATASETS[name], raw_root, file_date, data_source)
+    load_rows(spark, lake, DATASETS[name], rows)
+    return rows
+
+
+def load_rows(spark: SparkSession, lake: Lake, dataset: Dataset, rows: DataFrame) -> None:
+    """Put a delivery's conformed rows into the processed table of their dataset."""
     table = lake.table(dataset.name)
     partitions = [dataset.partition_by] if dataset.partition_by else []
     if dataset.incremental:
         overwrite_partitions(spark, rows, table, partitions)
     else:
         write_table(rows, table, "overwrite", partitions or None)
-    return rows
 
 
 def loaded_table(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
@@ -130,14 +135,16 @@ def load_delivery(spark: SparkSession, lake: Lake, raw_root: str, file_date: str
                   data_source: str = "") -> dict[str, DataFrame]:
     """Run the eight loads of one delivery; returns each dataset's delivered rows.
 
-    All files are looked up before any table is written.
+    Every raw file is parsed once, into a staged table, before any table is written.
     """
     if not file_date:
         raise ValueError("a file date is required")
-    for dataset in DATASETS.values():
-        read_delivery(spark, dataset, raw_root, file_date, data_source)
-    return {name: ingest(spark, lake, name, raw_root, file_date, data_source)
-            for name in DATASETS}
+    delivered = {name: read_delivery(spark, dataset, raw_root, file_date, data_source)
+                 for name, dataset in DATASETS.items()}
+    delivered = {name: staged(rows, f"delivered-{name}") for name, rows in delivered.items()}
+    for name, rows in delivered.items():
+        load_rows(spark, lake, DATASETS[name], rows)
+    return delivered
 
 
 def apply_delivery(spark: SparkSession, lake: Lake, raw_root: str, file_date: str,
