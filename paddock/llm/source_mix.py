@@ -92,11 +92,12 @@ def mix_sources(documents: DataFrame, weights=SOURCE_WEIGHTS, max_epochs: int =
 
     running = Window.partitionBy("source").orderBy("key_range")
     summed = ranges.withColumn("upto", F.sum("range_size").over(running))
-    plan = (
+    # One row per source: staged, its size is known and the documents meet it where they are.
+    plan = staged(
         sources.alias("s").join(summed.alias("r"), F.expr("s.source <=> r.source AND upto > budget"), "left")
         .groupBy("s.source", "source_size", "target", "epochs", "budget")
-        .agg(F.min(F.struct("key_range", (F.col("upto") - F.col("range_size")).alias("before"))).alias("end"))
-    )
+        .agg(F.min(F.struct("key_range", (F.col("upto") - F.col("range_size")).alias("before"))).alias("end")),
+        "source-plan")
     planned = sized.alias("d").join(plan.alias("p"), F.expr("d.source <=> p.source")).select(
         "d.*", "source_size", "target", "epochs", "budget",
         F.col("end.key_range").alias("end_range"), F.col("end.before").alias("before"))
@@ -110,14 +111,15 @@ def mix_sources(documents: DataFrame, weights=SOURCE_WEIGHTS, max_epochs: int =
     drawn = staged(whole.unionByName(last), "source-mix-draw")
 
     # What is still missing is filled by the one document left that comes closest to it.
-    missing = drawn.groupBy("source").agg(
-        (F.first("budget") - F.sum(F.when(F.col("drawn"), F.col("size")).otherwise(0))).alias("missing"))
+    missing = staged(drawn.groupBy("source").agg(
+        (F.first("budget") - F.sum(F.when(F.col("drawn"), F.col("size")).otherwise(0))).alias("missing")),
+        "source-missing")
     off = F.abs(F.col("size") - F.col("missing"))
-    closing = (
+    closing = staged(
         drawn.where("NOT drawn").alias("d").join(missing.alias("m"), F.expr("d.source <=> m.source"))
         .where(off < F.col("missing")).groupBy("d.source")
-        .agg(F.min(F.struct(off.alias("off"), "key", "doc_id")).alias("last"))
-    )
+        .agg(F.min(F.struct(off.alias("off"), "key", "doc_id")).alias("last")),
+        "source-closing")
     return (
         drawn.alias("d").join(closing.alias("c"), F.expr("d.source <=> c.source"), "left")
         .select("d.*", (F.col("drawn") | F.coalesce(F.expr(
