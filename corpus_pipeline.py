@@ -17,7 +17,10 @@ from paddock.staging import staged
 
 
 def without(documents: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Documents but for those whose every decision is not to keep them."""
+    """Documents but for those whose every decision is not to keep them.
+
+    Rows that repeat a doc_id stay or go together; rows without one stay.
+    """
     dropped = decisions.groupBy("doc_id").agg(F.max("kept").alias("kept")).where("NOT kept")
     return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
 
@@ -30,8 +33,17 @@ def good_documents(spark: SparkSession, documents: DataFrame, folder: str) -> Da
 
 
 def distinct_documents(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """One document of each text."""
-    return without(documents, exact_dedup.mark_exact_copies(documents))
+    """One document of each text, also where rows repeat a doc_id or have none."""
+    marks = exact_dedup.mark_exact_copies(documents).groupBy("doc_id", "text_sha256").agg(
+        F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    text = exact_dedup.as_text(documents["text"])
+    is_marked = lambda marked: documents["doc_id"].eqNullSafe(marked["doc_id"]) & (
+        F.sha2(text, 256) == marked["text_sha256"])
+    dropped = marks.where("NOT kept")
+    repeated = staged(marks.where("kept AND rows > 1"), "repeated-rows")
+    once = documents.join(dropped, is_marked(dropped), "left_anti").join(repeated, is_marked(repeated), "left_anti")
+    again = documents.join(repeated, is_marked(repeated), "left_semi").withColumn("text", text)
+    return once.unionByName(again.dropDuplicates(["doc_id", "text"]))
 
 
 def dissimilar_documents(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -40,10 +52,14 @@ def dissimilar_documents(spark: SparkSession, documents: DataFrame, folder: str)
 
 
 def mixed_documents(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Every document as often as the mix of sources takes it."""
-    copies = source_mix.mix_sources(documents).where("copies > 0").select("doc_id", "copies")
-    return documents.join(copies, "doc_id").withColumn(
-        "copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(documents.columns)
+    """Every document as often as the mix of sources takes it.
+
+    Rows that repeat a doc_id, or have none, are taken as often as the most taken of them.
+    """
+    mix = source_mix.mix_sources(documents).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
+    return documents.join(mix, documents["doc_id"].eqNullSafe(mix["doc_id"])).select(
+        *(documents[name] for name in documents.columns),
+        F.explode(F.sequence(F.lit(1), mix["copies"])).alias("copy of document")).drop("copy of document")
 
 
 def packed_sequences(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

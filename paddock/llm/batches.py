@@ -10,6 +10,9 @@ from pyspark import SparkContext
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+#: Bytes that a step takes at once, about; a single longer row is taken whole.
+SLICE_BYTES = 16 << 20
+
 
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow schema of a Spark schema in DDL form, for a function that Spark maps.
@@ -31,10 +34,15 @@ def to_batch(rows: Iterable[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 
 def slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``rows``, which bounds what a step holds in memory."""
+    """The same rows in batches of at most ``rows``, which bounds what a step holds in memory.
+
+    Batches of long rows are cut finer, to about SLICE_BYTES each.
+    """
     for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+        fitting = batch.num_rows * SLICE_BYTES // max(batch.nbytes, 1)
+        step = max(1, min(rows, fitting))
+        for start in range(0, batch.num_rows, step):
+            yield batch.slice(start, step)
 
 
 def tuples(batch: pa.RecordBatch) -> Iterator[tuple]:

@@ -19,13 +19,15 @@ from .batches import arrow_schema, slices, to_batch, tuples
 
 #: n-grams in a profile.
 PROFILE_SIZE = 400
+#: Characters whose n-grams are counted at once.
+PART_CHARS = 1 << 20
 UNKNOWN = "und"
 
 
 @cache
 def letters() -> np.ndarray:
     """For every code point, its lower-case letter, or a space if it is no letter."""
-    table = np.full(0x110000, 32, np.uint64)
+    table = np.full(0x110000, 32, np.uint32)
     for code in range(0x110000):
         if chr(code).isalpha():
             lower = chr(code).lower()
@@ -34,18 +36,29 @@ def letters() -> np.ndarray:
 
 
 def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Codes and counts of the text's runs of one to three letters and word ends."""
-    codes = letters()[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")]
-    codes = np.concatenate(([32], codes, [32])).astype(np.uint64)
+    """Codes and counts of the text's runs of one to three letters and word ends.
+
+    Long texts are counted in parts of PART_CHARS, so memory hardly grows with them.
+    """
+    codes = letters()[np.frombuffer(f" {text} ".encode("utf-32-le", "surrogatepass"), "<u4")]
     keep = codes != 32
-    keep[1:] |= codes[:-1] != 32
-    codes = codes[keep]
-    if len(codes) < 2:
-        return np.array([], np.uint64), np.array([], np.int64)
-    codes = np.concatenate((np.array([32], np.uint64), codes))
+    keep[1:] |= keep[:-1]  # the first space after each word stays
+    codes = np.concatenate((codes[:1], codes[keep]))
+    parts = [count_part(codes[start:start + PART_CHARS + 2].astype(np.uint64))
+             for start in range(0, len(codes) - 1, PART_CHARS)]
+    if len(parts) < 2:
+        return parts[0] if parts else (np.array([], np.uint64), np.array([], np.int64))
+    found, counts = map(np.concatenate, zip(*parts))
+    found, places = np.unique(found, return_inverse=True)
+    return found, np.bincount(places, counts).astype(np.int64)
+
+
+def count_part(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Count the n-grams that begin in a part; the two codes after it only end some."""
     pairs = codes[:-1] << np.uint64(21) | codes[1:]
     triples = pairs[:-1] << np.uint64(21) | codes[2:]
-    return np.unique(np.concatenate((codes[codes != 32], pairs, triples)), return_counts=True)
+    single = codes[:PART_CHARS]
+    return np.unique(np.concatenate((single[single != 32], pairs[:PART_CHARS], triples)), return_counts=True)
 
 
 def most_frequent(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:

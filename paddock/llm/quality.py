@@ -1,8 +1,9 @@
 """Document quality from statistics of the text.
 
 Random Fourier features approximate a Gaussian kernel over the statistics.  Ridge
-scores come from normal equations that partitions sum, and isotonic regression
-on rows the ridge has not seen turns scores into probabilities.
+scores come from normal equations that partitions sum.  The sums are kept by fold, so
+each labelled row also gets a score from the other folds alone; isotonic regression on
+those turns scores into probabilities.
 """
 
 from __future__ import annotations
@@ -21,8 +22,10 @@ from .batches import arrow_schema, slices, to_batch
 
 #: Random Fourier features.
 FOURIER = 256
-#: Labelled rows a model is fitted on at most, chosen by a hash of their statistics.
+#: Labelled rows a model is fitted on at most, chosen by a hash.
 FIT_ROWS = 400_000
+#: Parts of the labelled rows; each is scored by what the others teach.
+FOLDS = 4
 #: Steps of the scores that isotonic regression sees.
 STEPS = 1000
 #: Probability of good quality from which a document is kept.
@@ -123,14 +126,16 @@ class QualityModel:
 def fit_quality(labelled: DataFrame, ridge: float = 1e-3, width: float = 3.0, seed: int = 0) -> QualityModel:
     """Learn from ``statistics`` and ``quality`` (1 good, 0 bad); rows with a null quality are left out.
 
-    A quarter of the rows, chosen by a hash, calibrates what the others fit.
+    Folds and the sample of FIT_ROWS come from a hash that also takes ``doc_id``, so copies
+    of a text spread over all folds.
     """
     known = labelled.where("quality IS NOT NULL").select(
         "statistics", F.col("quality").cast("double").alias("quality"),
-        F.pmod(F.xxhash64("statistics"), F.lit(1 << 20)).alias("draw"))
+        F.pmod(F.xxhash64("doc_id", "statistics"), F.lit(1 << 20)).alias("draw"))
     size = known.count()
-    known = known.where(F.col("draw") < (1 << 20) * min(1.0, FIT_ROWS / max(size, 1)))
-    calibrates = F.col("draw") % 4 == 0
+    known = staged(
+        known.where(F.col("draw") < (1 << 20) * min(1.0, FIT_ROWS / max(size, 1)))
+        .select("statistics", "quality", (F.col("draw") % FOLDS).alias("fold")), "labelled-statistics")
     columns = len(text_statistics(b""))
     moments = known.agg(
         F.avg("quality"), *(f(F.col("statistics")[i]) for f in (F.avg, F.stddev_pop) for i in range(columns))
@@ -146,29 +151,32 @@ def fit_quality(labelled: DataFrame, ridge: float = 1e-3, width: float = 3.0, se
         phases=random.uniform(0, 2 * np.pi, FOURIER))
 
     def sums(batches):
-        total = np.zeros((FOURIER + 1, FOURIER + 2))
+        total = np.zeros((FOLDS, FOURIER + 1, FOURIER + 2))
         for batch in slices(batches, 10_000):
-            waves = model.fourier(matrix(batch.column(0)))
-            target = batch.column(1).to_numpy()
-            total += waves.T @ np.column_stack((waves, target))
+            waves, target, fold = model.fourier(matrix(batch.column(0))), *map(np.asarray, batch.columns[1:])
+            for n in range(FOLDS):
+                part = waves[fold == n]
+                total[n] += part.T @ np.column_stack((part, target[fold == n]))
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
 
-    fitting = known.where(~calibrates).select("statistics", "quality").coalesce(16)
-    parts = fitting.mapInArrow(sums, "sums binary").collect()
-    total = sum(np.frombuffer(part.sums).reshape(FOURIER + 1, FOURIER + 2) for part in parts)
-    rows = total[-1, -2]
-    model.weights = np.linalg.solve(total[:, :-1] + ridge * max(rows, 1) / FOURIER * np.eye(FOURIER + 1), total[:, -1])
+    def solve(total):
+        return np.linalg.solve(
+            total[:, :-1] + ridge * max(total[-1, -2], 1) / FOURIER * np.eye(FOURIER + 1), total[:, -1])
+
+    parts = known.coalesce(8).mapInArrow(sums, "sums binary").collect()
+    folds = sum(np.frombuffer(part.sums).reshape(FOLDS, FOURIER + 1, FOURIER + 2) for part in parts)
+    model.weights = solve(folds.sum(0))
+    others = np.array([solve(folds.sum(0) - fold) for fold in folds])
 
     def raw(batches):
         for batch in slices(batches, 10_000):
-            steps = np.floor(np.clip(model.raw(matrix(batch.column(0))), -0.5, 1.5) * STEPS).astype(np.int64)
+            scores = (model.fourier(matrix(batch.column(0))) * others[np.asarray(batch.column(2))]).sum(1)
+            steps = np.floor(np.clip(scores, -0.5, 1.5) * STEPS).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(steps), batch.column(1)], ["step", "quality"])
 
     steps = sorted(
-        known.where(calibrates).select("statistics", "quality").mapInArrow(raw, "step long, quality double")
+        known.mapInArrow(raw, "step long, quality double")
         .groupBy("step").agg(F.count("*").alias("n"), F.sum("quality").alias("good")).collect())
-    if not steps:
-        return QualityModel(constant=moments[0])
     at, n, good = map(np.array, zip(*steps))
     model.steps, model.chances = (at + 0.5) / STEPS, isotonic(at, n, good)
     return model
