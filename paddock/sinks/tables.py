@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.lake import session_settings
+from paddock.staging import staged
 
 DYNAMIC = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
 # A partitioned write costs per output folder, not per byte: keep one write
@@ -55,9 +56,13 @@ def write_table_external(df: DataFrame, name: str, path: str, mode: str = "overw
 
 
 def create_table_as_select(spark: SparkSession, name: str, query: DataFrame) -> None:
-    """Materialise a query as a managed table, replacing an earlier one."""
+    """Materialise a query as a managed table, replacing an earlier one.
+
+    The rows are computed before the earlier table goes, so a query that fails leaves it.
+    """
+    rows = staged(query, "table-rows")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    query.write.format("parquet").saveAsTable(name)
+    rows.write.format("parquet").saveAsTable(name)
 
 
 #: Partitions that one statement drops at most.
