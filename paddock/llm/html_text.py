@@ -28,20 +28,23 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
                    "ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements, and words in class, id or role, that hold what surrounds an article.
-ASIDE_TAGS = frozenset("nav header footer aside form menu dialog button select".split())
+ASIDE_TAGS = frozenset("nav header footer aside menu dialog button select".split())
 ASIDE_WORDS = frozenset(
-    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies copyright disqus footer form header login masthead menu modal nav navbar navigation newsletter notice "
-    "notices popup promo promoted promotion related replies reply respond share sharing sidebar signup social "
-    "sponsor sponsored subscribe toolbar widget".split())
+    "ad ads advert advertisement advertising breadcrumb breadcrumbs comment comments consent cookie cookies "
+    "copyright disqus footer login masthead menu nav navbar navigation newsletter popup promo promoted promotion "
+    "related replies reply respond share sharing signup sponsor sponsored subscribe".split())
+#: Words that name surroundings as often as the layout around a whole article.
+FRAME_WORDS = frozenset("banner form header modal notice notices sidebar social toolbar widget".split())
+#: Names with these tell a state or topic, as in has-sidebar or category-cookies, not what an element holds.
+STATE_WORDS = frozenset("category closed free has no open tag with without".split())
 MAIN_TAGS = frozenset(("article", "main"))
 MAIN_WORDS = frozenset("article content entry main post story".split())
 HINTS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 WORD_IN_HINT = re.compile(r"[a-z]+")
 
 #: Blocks of made-up pages in page order, a blank line between pages: the kind of
-#: element around the block (page, main or aside), its words, its linked words, and
-#: whether it belongs to the main text.
+#: element around the block (page, main, aside, or marked by a word for either layout
+#: or surroundings), its words, its linked words, and whether it belongs to the main text.
 LABELLED_BLOCKS = """
 aside 1 1 no
 aside 2 2 no
@@ -98,17 +101,56 @@ page 22 0 yes
 page 7 7 no
 page 2 2 no
 aside 8 1 no
+
+marked 2 2 no
+marked 6 0 yes
+marked 3 0 yes
+marked 48 0 yes
+marked 22 2 yes
+marked 5 0 yes
+marked 70 3 yes
+marked 12 12 yes
+marked 38 1 yes
+marked 2 0 no
+marked 5 5 no
+marked 6 6 no
+
+main 7 0 yes
+main 44 1 yes
+marked 4 0 no
+main 38 0 yes
+marked 3 0 no
+marked 14 0 no
+main 61 2 yes
+marked 1 0 no
+marked 2 0 no
+marked 3 3 no
+
+page 3 3 no
+page 8 0 yes
+page 55 0 yes
+page 47 1 yes
+marked 2 0 no
+marked 24 0 no
+marked 3 3 no
+marked 5 5 no
+marked 4 4 no
+marked 1 0 no
 """
-KINDS = {"aside": -1, "page": 0, "main": 1}
+KINDS = {"aside": -2, "marked": -1, "page": 0, "main": 1}
 
 
 def block_features(kinds, words, linked) -> np.ndarray:
-    """Kind, words and link density of each block, and words and link density of its neighbours."""
-    words = np.asarray(words, float)
+    """Kind, words and link density of each block, and words and link density of its neighbours.
+
+    Neighbours of another kind count as empty, so a box inside an article stands alone.
+    """
+    kinds, words = np.asarray(kinds, float), np.asarray(words, float)
     density = np.asarray(linked, float) / np.maximum(words, 1)
-    around = [np.concatenate(([0.0], x[:-1])) for x in (words, density)]
-    around += [np.concatenate((x[1:], [0.0])) for x in (words, density)]
-    return np.column_stack([np.asarray(kinds, float), words, density, *around])
+    alike = kinds[1:] == kinds[:-1]
+    around = [np.concatenate(([0.0], x[:-1] * alike)) for x in (words, density)]
+    around += [np.concatenate((x[1:] * alike, [0.0])) for x in (words, density)]
+    return np.column_stack([kinds, words, density, *around])
 
 
 def grow_tree(features: np.ndarray, labels: np.ndarray, depth: int = 4):
@@ -147,11 +189,26 @@ def block_tree():
 
 
 def element_kind(tag: str, attributes: str, around: int) -> int:
-    """What an element holds, given what the element around it holds."""
-    words = {word for found in HINTS.findall(attributes) for word in WORD_IN_HINT.findall("".join(found).lower())}
-    if around < 0 or tag in ASIDE_TAGS or words & ASIDE_WORDS and tag not in ("html", "body", "main"):
-        return -1
-    return 1 if tag in MAIN_TAGS or words & MAIN_WORDS else around
+    """What an element holds, given what the element around it holds.
+
+    An article among surroundings is marked, not taken for one of them: its blocks decide.
+    """
+    names = (set(WORD_IN_HINT.findall(name)) for found in HINTS.findall(attributes)
+             for name in "".join(found).lower().split())
+    words = {word for name in names if not name & STATE_WORDS for word in name}
+    if tag == "main":
+        return KINDS["main"]
+    if tag in ("html", "body"):
+        return KINDS["main"] if words & MAIN_WORDS else around
+    if tag in ASIDE_TAGS or words & ASIDE_WORDS:
+        return KINDS["aside"]
+    if tag in MAIN_TAGS:
+        return KINDS["marked" if around == KINDS["aside"] else "main"]
+    if around < 0:
+        return around
+    if words & FRAME_WORDS or tag == "form" and around == KINDS["main"]:
+        return KINDS["marked"]
+    return KINDS["main"] if words & MAIN_WORDS else around
 
 
 def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
