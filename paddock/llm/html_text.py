@@ -136,6 +136,207 @@ marked 3 3 no
 marked 5 5 no
 marked 4 4 no
 marked 1 0 no
+
+page 1 1 no
+page 2 2 no
+page 7 0 yes
+page 3 0 yes
+page 42 0 yes
+page 12 12 yes
+page 51 2 yes
+page 20 2 yes
+page 35 9 yes
+page 64 0 yes
+page 2 0 no
+page 7 7 no
+page 8 8 no
+page 9 9 no
+page 10 0 no
+page 1 1 no
+page 2 2 no
+
+page 2 2 no
+page 1 1 no
+page 13 0 no
+page 3 3 no
+page 2 2 no
+page 6 0 yes
+page 20 2 yes
+page 28 3 yes
+page 4 0 yes
+page 33 0 yes
+page 9 0 yes
+page 45 4 yes
+page 1 1 no
+page 16 0 no
+page 1 1 no
+page 4 0 no
+page 3 3 no
+page 6 0 no
+
+page 2 2 no
+page 5 5 no
+page 9 0 yes
+page 38 0 yes
+page 3 0 yes
+page 26 26 yes
+page 57 0 yes
+page 6 6 yes
+page 49 1 yes
+page 11 0 yes
+page 40 7 yes
+page 3 3 no
+page 19 0 no
+page 2 2 no
+page 8 0 no
+page 4 4 no
+
+aside 2 2 no
+aside 1 1 no
+page 5 0 yes
+page 12 0 yes
+page 20 2 yes
+page 8 0 yes
+page 17 0 yes
+aside 3 3 no
+
+aside 2 2 no
+page 11 0 no
+aside 1 1 no
+aside 3 3 no
+page 6 0 yes
+page 31 2 yes
+page 4 0 yes
+page 72 0 yes
+page 5 0 yes
+aside 4 4 no
+page 7 0 no
+aside 2 2 no
+
+page 9 0 yes
+
+page 4 0 yes
+page 10 0 yes
+page 7 0 yes
+
+page 1 1 no
+page 2 2 no
+page 21 2 yes
+page 2 2 no
+page 3 3 no
+
+page 2 2 no
+page 1 1 no
+page 34 0 yes
+page 1 1 no
+page 15 0 no
+page 5 5 no
+
+page 2 2 no
+page 4 0 yes
+page 44 0 yes
+page 1 0 yes
+page 27 0 yes
+page 6 0 yes
+page 2 0 yes
+page 39 0 yes
+page 1 0 yes
+page 3 0 yes
+page 6 0 yes
+aside 3 3 no
+
+page 2 2 no
+page 6 0 yes
+page 81 0 yes
+page 2 0 yes
+aside 5 0 no
+
+page 2 2 no
+page 5 0 yes
+page 6 0 yes
+page 2 0 yes
+page 30 0 yes
+page 1 0 yes
+aside 5 0 no
+
+page 1 1 no
+page 2 2 no
+page 1 1 no
+page 65 0 yes
+page 50 1 yes
+page 2 2 no
+page 5 5 no
+page 80 0 yes
+page 2 2 no
+
+marked 5 0 yes
+marked 31 0 yes
+marked 20 2 yes
+marked 2 0 yes
+marked 46 0 yes
+marked 1 0 yes
+marked 62 4 yes
+marked 8 0 yes
+marked 28 0 yes
+marked 3 0 yes
+aside 3 3 no
+
+aside 2 2 no
+marked 4 0 yes
+marked 9 0 yes
+marked 40 0 yes
+marked 14 14 yes
+marked 53 0 yes
+marked 1 0 yes
+marked 2 0 yes
+marked 37 0 yes
+aside 5 0 no
+
+aside 2 2 no
+marked 7 0 yes
+marked 120 0 yes
+aside 5 0 no
+marked 3 0 no
+marked 1 1 no
+marked 2 2 no
+marked 11 0 no
+marked 2 2 no
+
+page 2 2 no
+page 5 0 yes
+page 3 0 yes
+page 5 0 yes
+aside 4 0 no
+
+aside 2 2 no
+page 1 0 yes
+page 2 0 yes
+page 6 0 yes
+page 1 0 yes
+aside 4 0 no
+
+main 6 0 yes
+main 52 0 yes
+page 1 0 no
+aside 20 0 no
+page 2 0 no
+aside 1 1 no
+
+marked 6 0 yes
+marked 58 0 yes
+marked 33 0 yes
+marked 1 0 no
+marked 3 3 no
+marked 4 4 no
+
+marked 4 0 yes
+marked 36 0 yes
+marked 2 0 yes
+marked 41 0 yes
+marked 2 0 no
+marked 2 2 no
+marked 1 0 no
+marked 5 5 no
 """
 KINDS = {"aside": -2, "marked": -1, "page": 0, "main": 1}
 
@@ -143,17 +344,17 @@ KINDS = {"aside": -2, "marked": -1, "page": 0, "main": 1}
 def block_features(kinds, words, linked) -> np.ndarray:
     """Kind, words and link density of each block, and words and link density of its neighbours.
 
-    Neighbours of another kind count as empty, so a box inside an article stands alone.
+    Neighbours of another kind count as having no words, so a box inside an article stands alone.
     """
     kinds, words = np.asarray(kinds, float), np.asarray(words, float)
     density = np.asarray(linked, float) / np.maximum(words, 1)
     alike = kinds[1:] == kinds[:-1]
-    around = [np.concatenate(([0.0], x[:-1] * alike)) for x in (words, density)]
-    around += [np.concatenate((x[1:] * alike, [0.0])) for x in (words, density)]
+    around = [np.concatenate(([0.0], x)) for x in (words[:-1] * alike, density[:-1])]
+    around += [np.concatenate((x, [0.0])) for x in (words[1:] * alike, density[1:])]
     return np.column_stack([kinds, words, density, *around])
 
 
-def grow_tree(features: np.ndarray, labels: np.ndarray, depth: int = 4):
+def grow_tree(features: np.ndarray, labels: np.ndarray, depth: int = 8):
     """A decision tree as nested (feature, threshold, lower, upper); leaves are booleans."""
     best = (len(labels) * labels.mean() * (1 - labels.mean()), None, None)
     for column in range(features.shape[1] if depth and best[0] else 0):
@@ -185,7 +386,12 @@ def block_tree():
         kinds, words, linked, main = zip(*(line.split() for line in page.split("\n")))
         features.append(block_features([KINDS[k] for k in kinds], [*map(int, words)], [*map(int, linked)]))
         labels += [m == "yes" for m in main]
-    return grow_tree(np.vstack(features), np.array(labels, float))
+    features, labels = np.vstack(features), np.array(labels, float)
+    tree = False  # for aside
+    for kind in sorted(KINDS.values())[1:]:  # kinds are split first, so no other feature stands in for them
+        own = features[:, 0] == kind
+        tree = (0, kind - 0.5, tree, grow_tree(features[own], labels[own]))
+    return tree
 
 
 def element_kind(tag: str, attributes: str, around: int) -> int:
