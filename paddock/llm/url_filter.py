@@ -28,15 +28,21 @@ def entry_intervals(changes: DataFrame) -> DataFrame:
     )
 
 
+#: Host and path of a URL, without user, port, query and fragment; any characters may stand in them.
+URL_PARTS = r"(?s)^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#\\]*@)?(\[[^\]/?#\\]*\]|[^:/?#\\]*)[^/?#\\]*([^?#]*)"
+
+
 def url_keys(urls: DataFrame) -> DataFrame:
     """Add ``entry``, one row for each entry that would match ``url``.
 
     These are its host and every parent domain, and the host with each leading part
-    of the path.  Letter case is ignored.  URLs without a host match nothing.
+    of the path.  Letter case is ignored.  URLs without a host match nothing; characters
+    that a strict parser rejects are taken as they are.
     """
-    host = F.rtrim(F.lower(F.try_parse_url("url", F.lit("HOST"))), F.lit("."))
-    path = F.filter(F.split(F.lower(F.try_parse_url("url", F.lit("PATH"))), "/"), lambda part: part != "")
-    parts = urls.withColumn("host", host).where("host <> ''").withColumn("path", F.coalesce(path, F.array()))
+    url = F.lower(F.btrim("url", F.lit(" \t\r\n")))
+    host = F.rtrim(F.regexp_extract(url, URL_PARTS, 1), F.lit("."))
+    path = F.filter(F.split(F.regexp_extract(url, URL_PARTS, 2), r"[/\\]"), lambda part: part != "")
+    parts = urls.withColumn("host", host).where("host <> ''").withColumn("path", path)
     domains = F.expr("transform(sequence(1, size(split(host, '[.]'))),"
                      " n -> array_join(slice(split(host, '[.]'), n, 1000000), '.'))")
     folders = F.expr("transform(slice(sequence(0, size(path)), 2, size(path)),"
