@@ -3,7 +3,8 @@
 Every source gets a token target from its weight.  A source smaller than its
 target is repeated: whole epochs come first, and the rest is a weighted sample
 in which each document draws an exponential key divided by its quality weight
-and the smallest keys are taken until their sizes fill the budget.
+and the smallest keys are taken until their sizes fill the budget.  Documents too long
+for the rest of it are passed over.
 
 The prefix sum over keys runs in two levels, so no task sorts a whole source:
 sizes are summed over narrow key ranges, and only the range that the budget ends
@@ -65,6 +66,33 @@ def source_targets(sizes: DataFrame, weights=SOURCE_WEIGHTS, max_epochs: int = 3
         "source", "source_size", "target")
 
 
+def draw_fitting(left: DataFrame, missing: DataFrame) -> DataFrame:
+    """Go through the documents left of each source by key and draw those that fit what is missing.
+
+    Returns ``source``, ``taken`` (``doc_id`` and ``key`` of the drawn) and ``rest``, what is
+    missing after them.  What is missing only shrinks, so of each size the first documents
+    are drawn, no more than fit together; only those are gathered.
+    """
+    small = left.alias("d").join(missing.alias("m"), F.expr("d.source <=> m.source")).where(
+        "size <= missing").select("d.*", "missing")
+    so_far = Window.partitionBy("source", "size").orderBy("key_range")
+    ranges = (
+        small.groupBy("source", "size", "key_range", "missing").agg(F.count("*").alias("n"))
+        .withColumn("before", F.sum("n").over(so_far) - F.col("n")).where("(before + 1) * size <= missing")
+    )
+    first = small.alias("d").join(
+        ranges.alias("r"), F.expr("d.source <=> r.source AND d.size = r.size AND d.key_range = r.key_range"), "left_semi")
+    return (
+        first.groupBy("source", "missing", "key", "doc_id").agg(F.sum("size").alias("size"))
+        .groupBy("source", "missing").agg(F.sort_array(F.collect_list(F.struct("key", "doc_id", "size"))).alias("queue"))
+        .withColumn("end", F.expr("""
+            aggregate(queue, struct(missing AS rest, slice(queue, 1, 0) AS taken), (had, next) ->
+                if(next.size <= had.rest,
+                   struct(had.rest - next.size AS rest, concat(had.taken, array(next)) AS taken), had))"""))
+        .select("source", "end.taken", "end.rest")
+    )
+
+
 def mix_sources(documents: DataFrame, weights=SOURCE_WEIGHTS, max_epochs: int = 3,
                 size=word_count, quality=plain_share, seed: int = 0) -> DataFrame:
     """Decide how often the mix takes each document.
@@ -110,22 +138,30 @@ def mix_sources(documents: DataFrame, weights=SOURCE_WEIGHTS, max_epochs: int =
         "drawn", F.col("before") + F.sum("size").over(order) <= F.col("budget"))
     drawn = staged(whole.unionByName(last), "source-mix-draw")
 
-    # What is still missing is filled by the one document left that comes closest to it.
     missing = staged(drawn.groupBy("source").agg(
         (F.first("budget") - F.sum(F.when(F.col("drawn"), F.col("size")).otherwise(0))).alias("missing")),
         "source-missing")
+    left = drawn.where("NOT drawn AND size > 0").select("source", "doc_id", "size", "key", "key_range")
+    fitting = staged(draw_fitting(left, missing), "source-fitting")
+
+    # What is still missing then is filled by the one document left that comes closest to it.
+    rest = missing.alias("m").join(fitting.alias("f"), F.expr("m.source <=> f.source"), "left").select(
+        "m.source", F.coalesce("rest", "missing").alias("missing"))
+    more = fitting.select("source", F.explode("taken").alias("last")).select("source", "last.*")
+    same = F.expr("d.source <=> t.source AND d.doc_id <=> t.doc_id AND d.key = t.key")
     off = F.abs(F.col("size") - F.col("missing"))
-    closing = staged(
-        drawn.where("NOT drawn").alias("d").join(missing.alias("m"), F.expr("d.source <=> m.source"))
+    closing = (
+        left.alias("d").join(more.alias("t"), same, "left_anti")
+        .join(rest.alias("m"), F.expr("d.source <=> m.source"))
         .where(off < F.col("missing")).groupBy("d.source")
-        .agg(F.min(F.struct(off.alias("off"), "key", "doc_id")).alias("last")),
-        "source-closing")
+        .agg(F.min(F.struct(off.alias("off"), "key", "doc_id")).alias("last"))
+        .select("source", "last.doc_id", "last.key")
+    )
+    added = staged(more.select("source", "doc_id", "key").unionByName(closing), "source-closing")
     return (
-        drawn.alias("d").join(closing.alias("c"), F.expr("d.source <=> c.source"), "left")
-        .select("d.*", (F.col("drawn") | F.coalesce(F.expr(
-            "d.doc_id <=> last.doc_id AND key = last.key AND NOT drawn"), F.lit(False))).alias("once_more"))
-        .select("doc_id", "source", "size", "source_size", "target",
-                (F.col("epochs") + F.col("once_more").cast("long")).alias("copies"))
+        drawn.alias("d").join(added.withColumn("added", F.lit(True)).alias("t"), same, "left")
+        .select("d.doc_id", "d.source", "size", "source_size", "target",
+                (F.col("epochs") + F.expr("drawn OR coalesce(added, false)").cast("long")).alias("copies"))
         .withColumn("taken", F.col("size") * F.col("copies"))
     )
 
