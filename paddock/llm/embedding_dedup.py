@@ -81,8 +81,8 @@ def grow_tree(sample: np.ndarray, share: float, cosine: float, random: np.random
             place = sample[rows] @ direction
             split = np.median(place)
             low, high = place <= split + margin, place >= split - margin
-            if max(low.sum(), high.sum()) > 0.9 * len(rows):
-                continue  # too close together for this direction
+            if float(low.sum()) ** 2 + float(high.sum()) ** 2 >= float(len(rows)) ** 2:
+                continue  # too close together: comparing both sides would take more than comparing all at once
             splits[node] = split
             risk = max(risk, excess * np.mean(np.abs(place - split) <= 2 * margin) / (4 * margin))
             below |= {2 * node: rows[low], 2 * node + 1: rows[high]}
