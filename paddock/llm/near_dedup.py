@@ -94,10 +94,18 @@ def parities(found: np.ndarray) -> list[int]:
 
 
 def most_bits_apart(similarity: float) -> int:
-    """Sketch bits in which a pair of at least this similarity differs at most, but for one in millions."""
-    differing = SAMPLES * (1 - similarity) + 5 * math.sqrt(SAMPLES * similarity * (1 - similarity))
+    """Sketch bits in which a pair of this similarity differs at most, but for less than one in a million."""
     bits = 64 * SKETCH_WORDS
-    return math.ceil(bits / 2 * (1 - math.exp(-4 * differing / bits)))
+    places = np.arange(bits + 1) / bits
+    apart = np.eye(1, bits + 1)[0]  # chance of each number of bits, given how many samples differ
+    chances = np.zeros(bits + 1)
+    for differing in range(SAMPLES + 1):
+        chances += apart * (math.comb(SAMPLES, differing) * (1 - similarity) ** differing
+                            * similarity ** (SAMPLES - differing))
+        for _ in range(2):  # a differing sample flips a bit in each of the two sketches
+            more, fewer = apart * (1 - places), apart * places
+            apart = np.append(0, more[:-1]) + np.append(fewer[1:], 0)
+    return int(np.argmax(chances[::-1].cumsum()[::-1] < 1e-6)) - 1
 
 
 def document_signatures(documents: DataFrame, words: int) -> DataFrame:
