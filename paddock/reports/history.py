@@ -1,4 +1,4 @@
-"""What changed between deliveries: driver versions and corrected race results."""
+"""What changed between deliveries: driver versions, results as known on race day, and corrected races."""
 
 from __future__ import annotations
 
@@ -34,6 +34,28 @@ def driver_history(spark: SparkSession, root: str) -> DataFrame:
     ).drop("run")
 
 
+def results_as_known(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Every loaded result with its driver's details as known on race day.
+
+    A race takes the latest drivers snapshot not after race day, or the first one if
+    it was run before any.  Deliveries are few, so their dates are part of the query, and
+    each result meets one row of the driver's history: the version valid at that date.
+    """
+    log = DeliveryLog(spark, root)
+    dates = F.array(*map(F.lit, log.dates("drivers", as_of))).cast("array<string>")
+    known = F.filter(dates, lambda date: date <= F.date_format("race_date", "yyyy-MM-dd"))
+    races = log.snapshot("races", as_of).select("race_id", F.col("date").alias("race_date")).distinct().withColumn(
+        "snapshot_date", F.coalesce(F.array_max(known), F.array_min(dates)))
+    results = log.loaded("results", as_of).select("race_id", "result_id", "driver_id").distinct().join(races, "race_id")
+    drivers = log.conformed("drivers", as_of).select(
+        "driver_id", F.col("file_date").alias("snapshot_date"), F.col("name").alias("driver_name"),
+        F.col("code").alias("driver_code"), F.col("number").alias("driver_number"),
+        F.col("nationality").alias("driver_nationality")).distinct()
+    return results.join(drivers, ["driver_id", "snapshot_date"], "left").select(
+        "race_id", "result_id", "driver_id", "race_date", "snapshot_date",
+        "driver_name", "driver_code", "driver_number", "driver_nationality")
+
+
 def result_corrections(spark: SparkSession, root: str) -> DataFrame:
     """Entries that a delivery adds, removes or changes in races sent again.
 
@@ -109,3 +131,16 @@ FROM pairs p JOIN entries o ON o.raceId = p.raceId AND o.file_date = p.before
 WHERE NOT EXISTS (SELECT 1 FROM entries n WHERE n.raceId = p.raceId AND n.file_date = p.file_date
                                             AND n.resultId = o.resultId)
 """
+
+RESULTS_AS_KNOWN_SQL = """
+WITH entries AS (
+    SELECT DISTINCT t.raceId, t.resultId, t.driverId, y.date,
+           coalesce((SELECT max(file_date) FROM drivers WHERE CAST(file_date AS DATE) <= y.date),
+                    (SELECT min(file_date) FROM drivers)) AS taken
+    FROM results t JOIN races y ON y.raceId = t.raceId AND y.file_date = (SELECT max(file_date) FROM races)
+    WHERE t.file_date = (SELECT max(file_date) FROM results l WHERE l.raceId = t.raceId))
+SELECT DISTINCT e.raceId AS race_id, e.resultId AS result_id, e.driverId AS driver_id, e.date AS race_date,
+       e.taken AS snapshot_date, struct_extract(d.name, 'forename') || ' ' || struct_extract(d.name, 'surname') AS driver_name,
+       d.code AS driver_code, d.number AS driver_number, d.nationality AS driver_nationality
+FROM entries e LEFT JOIN drivers d ON d.driverId = e.driverId AND d.file_date = e.taken
+"""

@@ -1,4 +1,4 @@
-"""How races unfolded: gaps lap by lap, pace between pit stops, and team-mates compared."""
+"""How races unfolded: gaps and overtakes lap by lap, pace between pit stops, and team-mates compared."""
 
 from __future__ import annotations
 
@@ -24,6 +24,36 @@ def race_gaps(spark: SparkSession, root: str, as_of: str | None = None) -> DataF
             .drop("milliseconds"))
 
 
+def overtakes(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Per race and driver, how often they passed others and were passed from one lap to the next.
+
+    Two drivers swap places if both have a position on both laps.  Each driver counts
+    against the field of their lap, a few dozen drivers at most, in place: no pairs of
+    rows are made, and one shuffle by race serves all steps.
+    """
+    laps = DeliveryLog(spark, root).loaded("lap_times", as_of).select(
+        "race_id", "driver_id", "lap", "position").distinct().repartition("race_id")
+    of_driver = Window.partitionBy("race_id", "driver_id").orderBy("lap").rangeBetween(-1, -1)
+    order = F.struct(F.max("position").over(of_driver).alias("before"), F.col("position").alias("now"))
+    field = F.collect_list(F.when(F.col("order.before").isNotNull() & F.col("order.now").isNotNull(), F.col("order")))
+    return (
+        laps.withColumn("order", order).withColumn("field", field.over(Window.partitionBy("race_id", "lap")))
+        .select("race_id", "driver_id",
+                F.expr("size(filter(field, o -> o.before < order.before AND o.now > order.now))").alias("made"),
+                F.expr("size(filter(field, o -> o.before > order.before AND o.now < order.now))").alias("suffered"))
+        .groupBy("race_id", "driver_id").agg(F.sum("made").alias("made"), F.sum("suffered").alias("suffered")))
+
+
+def with_stints(laps: DataFrame, stops: DataFrame) -> DataFrame:
+    """Laps of races with stops, numbered by stint from 1; the lap of a stop ends its stint."""
+    laps = laps.join(stops.select("race_id").distinct(), "race_id", "left_semi")
+    events = laps.withColumn("stopped", F.lit(None).cast("boolean")).unionByName(
+        stops.withColumn("stopped", F.lit(True)), allowMissingColumns=True)
+    earlier = Window.partitionBy("race_id", "driver_id").orderBy("lap").rangeBetween(Window.unboundedPreceding, -1)
+    return (events.withColumn("stint", (F.count("stopped").over(earlier) + 1).cast("int"))
+            .filter("stopped IS NULL").drop("stopped"))
+
+
 def stint_pace(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """Per race, driver and stint between pit stops: first and last lap, laps, best and median time.
 
@@ -33,14 +63,9 @@ def stint_pace(spark: SparkSession, root: str, as_of: str | None = None) -> Data
     entry = ["race_id", "driver_id", "lap"]
     stops = log.loaded("pit_stops", as_of).select(*entry).distinct()
     laps = log.loaded("lap_times", as_of).groupBy(*entry).agg(F.min("milliseconds").alias("milliseconds"))
-    laps = laps.join(stops.select("race_id").distinct(), "race_id", "left_semi")
-    events = laps.withColumn("stopped", F.lit(None).cast("boolean")).unionByName(
-        stops.withColumn("stopped", F.lit(True)), allowMissingColumns=True)
-    earlier = Window.partitionBy("race_id", "driver_id").orderBy("lap").rangeBetween(Window.unboundedPreceding, -1)
-    return (events.withColumn("stint", (F.count("stopped").over(earlier) + 1).cast("int"))
-            .filter("stopped IS NULL").groupBy("race_id", "driver_id", "stint").agg(
-                F.min("lap").alias("first_lap"), F.max("lap").alias("last_lap"), F.count("*").alias("laps"),
-                F.min("milliseconds").alias("best_ms"), F.median("milliseconds").alias("median_ms")))
+    return with_stints(laps, stops).groupBy("race_id", "driver_id", "stint").agg(
+        F.min("lap").alias("first_lap"), F.max("lap").alias("last_lap"), F.count("*").alias("laps"),
+        F.min("milliseconds").alias("best_ms"), F.median("milliseconds").alias("median_ms"))
 
 
 def teammate_comparison(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
@@ -111,3 +136,19 @@ JOIN (SELECT DISTINCT raceId, year FROM races WHERE file_date = (SELECT max(file
   ON y.raceId = a.raceId
 GROUP BY ALL
 """
+
+OVERTAKES_SQL = f"""
+WITH laps AS (SELECT DISTINCT raceId, driverId, lap, position FROM {_loaded('lap_times')}),
+moves AS (
+    SELECT b.raceId, b.driverId, b.lap, a.position AS before, b.position AS now
+    FROM laps a JOIN laps b ON b.raceId = a.raceId AND b.driverId = a.driverId AND b.lap = a.lap + 1),
+swaps AS (
+    SELECT x.raceId, x.driverId AS passing, y.driverId AS passed
+    FROM moves x JOIN moves y ON x.raceId = y.raceId AND x.lap = y.lap AND x.before > y.before AND x.now < y.now),
+made AS (SELECT raceId, passing AS driverId, count(*) AS n FROM swaps GROUP BY ALL),
+suffered AS (SELECT raceId, passed AS driverId, count(*) AS n FROM swaps GROUP BY ALL)
+SELECT d.raceId AS race_id, d.driverId AS driver_id, coalesce(made.n, 0) AS made, coalesce(suffered.n, 0) AS suffered
+FROM (SELECT DISTINCT raceId, driverId FROM laps) d
+LEFT JOIN made ON made.raceId = d.raceId AND made.driverId = d.driverId
+LEFT JOIN suffered ON suffered.raceId = d.raceId AND suffered.driverId = d.driverId
+"""
