@@ -65,8 +65,8 @@ def create_table_as_select(spark: SparkSession, name: str, query: DataFrame) ->
     rows.write.format("parquet").saveAsTable(name)
 
 
-#: Partitions that one statement drops at most.
-DROPPED_AT_ONCE = 500
+#: Partitions that one statement drops or adds at most.
+CHANGED_AT_ONCE = 500
 
 
 def table_columns(spark: SparkSession, name: str) -> list[str]:
@@ -118,15 +118,26 @@ def drop_partitions_and_append(spark: SparkSession, df: DataFrame, name: str,
         _rebalanced(align_columns(df, target), [partition_by]).write.insertInto(name)
 
 
+def partition_clause(values: dict) -> str:
+    """A partition given by its column values, as SQL statements name it."""
+    return f"PARTITION ({', '.join(f'{column} = {_sql_literal(value)}' for column, value in values.items())})"
+
+
 def drop_partitions(spark: SparkSession, name: str, partitions: list[dict]) -> None:
     """Drop partitions given by their column values, a bounded number in each statement."""
-    for start in range(0, len(partitions), DROPPED_AT_ONCE):
-        specs = ", ".join(
-            f"PARTITION ({', '.join(f'{column} = {_sql_literal(value)}' for column, value in values.items())})"
-            for values in partitions[start:start + DROPPED_AT_ONCE])
+    for start in range(0, len(partitions), CHANGED_AT_ONCE):
+        specs = ", ".join(map(partition_clause, partitions[start:start + CHANGED_AT_ONCE]))
         spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {specs}")
 
 
+def add_partitions(spark: SparkSession, name: str, partitions: list[tuple[dict, str]]) -> None:
+    """Add partitions, given by their column values, whose files lie in existing folders."""
+    for start in range(0, len(partitions), CHANGED_AT_ONCE):
+        specs = " ".join(f"{partition_clause(values)} LOCATION {_sql_literal(folder)}"
+                         for values, folder in partitions[start:start + CHANGED_AT_ONCE])
+        spark.sql(f"ALTER TABLE {name} ADD {specs}")
+
+
 def _sql_literal(value) -> str:
     if value is None:
         return "NULL"
