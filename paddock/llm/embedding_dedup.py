@@ -86,16 +86,19 @@ def grow_tree(sample: np.ndarray, share: float, cosine: float, random: np.random
             splits[node] = split
             risk = max(risk, excess * np.mean(np.abs(place - split) <= 2 * margin) / (4 * margin))
             below |= {2 * node: rows[low], 2 * node + 1: rows[high]}
-        keeps *= 1 - min(risk, 0.5)
+        keeps *= 1 - min(risk, 1)
         nodes = below
     return Tree(directions, splits, margin, keeps)
 
 
 def grow_forest(sample: np.ndarray, share: float, cosine: float, seed: int = 0) -> list[Tree]:
+    """Trees that together miss few enough pairs, or one without splits, where all vectors meet."""
     random, trees, missed = np.random.default_rng(seed), [], 1.0
     while missed > MISSED_PAIRS and len(trees) < MOST_TREES:
         trees.append(grow_tree(sample, share, cosine, random))
         missed *= 1 - trees[-1].keeps
+    if missed > MISSED_PAIRS:
+        return [Tree(np.zeros((0, sample.shape[1])), np.full(2, np.nan), 0.0, 1.0)]
     return trees
 
 

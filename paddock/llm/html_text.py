@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from functools import cache
 
 import numpy as np
@@ -18,10 +19,10 @@ from pyspark.sql import functions as F
 
 from .batches import arrow_schema, slices, to_batch, tuples
 
-#: Markup of a page: comments, elements whose content is no text, and tags.
+#: Markup of a page: comments, elements whose content is no text, and tags.  Quotes hold a value only after "=".
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[/!?a-z][^>]*(?:>|\Z)",
+    r"|<(/?)([a-z][a-z0-9-]*)((?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*')?)*+)>|<[/!?a-z][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL)
 #: Elements inside a line of text; every other element starts a new block.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt "
@@ -35,6 +36,8 @@ ASIDE_WORDS = frozenset(
     "related replies reply respond share sharing signup sponsor sponsored subscribe".split())
 #: Words that name surroundings as often as the layout around a whole article.
 FRAME_WORDS = frozenset("banner form header modal notice notices sidebar social toolbar widget".split())
+#: Words that name a layout if the element holds most of a page's text.
+LAYOUT_WORDS = FRAME_WORDS | frozenset("breadcrumb breadcrumbs footer login masthead menu nav navbar navigation".split())
 #: Names with these tell a state or topic, as in has-sidebar or category-cookies, not what an element holds.
 STATE_WORDS = frozenset("category closed free has no open tag with without".split())
 MAIN_TAGS = frozenset(("article", "main"))
@@ -394,25 +397,31 @@ def block_tree():
     return tree
 
 
-def element_kind(tag: str, attributes: str, around: int) -> int:
+def element_kind(tag: str, attributes: str, around: int, holds_most: bool) -> int:
     """What an element holds, given what the element around it holds.
 
     An article among surroundings is marked, not taken for one of them: its blocks decide.
+    So is a layout, which holds most of the page's text whatever its name.
     """
-    names = (set(WORD_IN_HINT.findall(name)) for found in HINTS.findall(attributes)
-             for name in "".join(found).lower().split())
+    names = [set(WORD_IN_HINT.findall(name)) for found in HINTS.findall(attributes)
+             for name in "".join(found).lower().split()]
     words = {word for name in names if not name & STATE_WORDS for word in name}
     if tag == "main":
         return KINDS["main"]
     if tag in ("html", "body"):
         return KINDS["main"] if words & MAIN_WORDS else around
-    if tag in ASIDE_TAGS or words & ASIDE_WORDS:
+    if tag == "header" and around == KINDS["main"]:
+        return KINDS["aside"] if words & ASIDE_WORDS else around  # the title of an article
+    boxes = words & ASIDE_WORDS | {word for name in names if len(name) == 1 for word in name & FRAME_WORDS}
+    if tag in ASIDE_TAGS or boxes - LAYOUT_WORDS or (boxes or tag == "form") and not holds_most:
         return KINDS["aside"]
     if tag in MAIN_TAGS:
         return KINDS["marked" if around == KINDS["aside"] else "main"]
+    if around == KINDS["marked"] and words & MAIN_WORDS and holds_most and not boxes:
+        return KINDS["main"]
     if around < 0:
         return around
-    if words & FRAME_WORDS or tag == "form" and around == KINDS["main"]:
+    if boxes or words & FRAME_WORDS or tag == "form" and around == KINDS["main"]:
         return KINDS["marked"]
     return KINDS["main"] if words & MAIN_WORDS else around
 
@@ -420,17 +429,21 @@ def element_kind(tag: str, attributes: str, around: int) -> int:
 def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
     """Blocks of a page in order: text, kind, words and linked words.  Character references are decoded."""
     blocks, parts = [], []
-    elements = [("", 0)]
+    elements = [(0, "", "")]  # all elements: the one around it, tag and attributes
+    opened, names = [0], Counter()
     linked, in_link, at = 0, False, 0
 
     def close_block():
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            blocks.append((text, elements[-1][1], text.count(" ") + 1, linked))
+            blocks.append((text, opened[-1], text.count(" ") + 1, linked))
         parts.clear()
         linked = 0
 
+    def close_element():
+        names[elements[opened.pop()][1]] -= 1
+
     def add(text: str):
         nonlocal linked
         text = html.unescape(text)
@@ -452,25 +465,42 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
         if tag not in INLINE:
             close_block()
         if found[2]:
-            depth = next((n for n in range(len(elements) - 1, 0, -1) if elements[n][0] == tag), None)
-            if depth:
-                del elements[depth:]
+            if names[tag]:  # otherwise the end of nothing
+                while elements[opened[-1]][1] != tag:
+                    close_element()
+                close_element()
         elif tag not in VOID and (tag not in INLINE or found[4]):
-            if elements[-1][0] == tag in ("p", "li", "option", "td", "tr", "dd", "dt"):
-                elements.pop()  # these end where the next one begins
-            elements.append((tag, element_kind(tag, found[4], elements[-1][1])))
+            if elements[opened[-1]][1] == tag in ("p", "li", "option", "td", "tr", "dd", "dt"):
+                close_element()  # these end where the next one begins
+            elements.append((opened[-1], tag, found[4]))
+            opened.append(len(elements) - 1)
+            names[tag] += 1
     add(page[at:])
     close_block()
-    return blocks
+
+    held = [0] * len(elements)
+    for _, element, words, _ in blocks:
+        held[element] += words
+    for element in range(len(elements) - 1, 0, -1):
+        held[elements[element][0]] += held[element]
+    kinds = [KINDS["page"]]
+    for (around, tag, attributes), words in zip(elements[1:], held[1:]):
+        kinds.append(element_kind(tag, attributes, kinds[around], 2 * words > held[0]))
+    return [(text, kinds[element], words, linked) for text, element, words, linked in blocks]
 
 
 def main_text(page: str) -> str:
-    """The blocks of a page that belong to its article, joined by spaces."""
+    """The blocks of a page that belong to its article, joined by spaces.
+
+    If none does, what the page says outside links and surroundings is its text.
+    """
     blocks = text_blocks(page)
     if not blocks:
         return ""
     texts, kinds, words, linked = zip(*blocks)
     keep = classify(block_tree(), block_features(kinds, words, linked))
+    if not keep.any():
+        keep = (np.array(kinds) >= 0) & (np.array(linked) == 0)
     return " ".join(text for text, kept in zip(texts, keep) if kept)
 
 

@@ -72,6 +72,9 @@ def learn_profiles(documents: DataFrame) -> dict[str, np.ndarray]:
     n-grams are counted where the texts are and added up by Spark; the driver gets
     PROFILE_SIZE of them for each language.
     """
+    schema = "lang string, ngram long, n long"
+    out_schema = arrow_schema(schema)
+
     def count(batches):
         for batch in slices(batches, 1000):
             languages = np.array(batch.column(1).to_pylist(), object)
@@ -80,12 +83,12 @@ def learn_profiles(documents: DataFrame) -> dict[str, np.ndarray]:
                 texts = batch.column(0).filter(pa.array(languages == language)).to_pylist()
                 codes, counts = ngrams(" ".join(texts))
                 rows.append(pa.RecordBatch.from_arrays(
-                    [pa.array([language] * len(codes)), pa.array(codes.astype(np.int64)), pa.array(counts)],
-                    ["lang", "ngram", "n"]))
+                    [pa.array([language] * len(codes), pa.string()), pa.array(codes.astype(np.int64)), pa.array(counts)],
+                    schema=out_schema))
             yield from rows
 
     known = documents.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    counts = known.mapInArrow(count, "lang string, ngram long, n long")
+    counts = known.mapInArrow(count, schema)
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "ngram")
     top = (counts.groupBy("lang", "ngram").agg(F.sum("n").alias("n"))
            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= PROFILE_SIZE))

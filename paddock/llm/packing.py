@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections import defaultdict
+from unicodedata import is_normalized, normalize
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .batches import arrow_schema, slices, to_batch
+from .byte_tokens import byte_letters
 
 OPEN_SEQUENCES = 256
 #: Words whose ids a worker remembers.
@@ -75,38 +77,49 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task has one core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
         self.known: dict[bytes, bytes] = {}
         self.parts: dict[bytes, bytes] = {b"": b""}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         words = [text.split() for text in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
+        distinct = set().union(*words)
+        if len(self.known) > REMEMBERED_WORDS:  # the words at hand are mostly frequent ones: keep those
+            self.known = {word: self.known[word] for word in distinct if word in self.known}
         if len(self.parts) > REMEMBERED_WORDS:
             self.parts = {b"": b""}
-        new = {word: self.split(word) for word in set().union(*words) - self.known.keys()}
-        self.learn({part for parts in new.values() for part in parts} - self.parts.keys())
+        new = {word: self.split(word) for word in distinct if word not in self.known}
+        self.learn({part for parts in new.values() for part in parts if part not in self.parts})
         self.known.update((word, self.parts[body] + self.parts[end]) for word, (body, end) in new.items())
         return [b"".join(map(self.known.__getitem__, text)) for text in words]
 
     @staticmethod
     def split(word: bytes) -> tuple[bytes, bytes]:
-        """A word in lower case and its final punctuation, if a letter stands before that."""
+        """A word in lower case and its final punctuation, if a letter stands before that.
+
+        The letter must stay a single one when normalised: a mark that it leaves would join
+        the punctuation.
+        """
         word = word.lower()
         body = word.rstrip(b".,;:!?)")
-        if len(body) < len(word) and body.decode()[-1:].isalpha():
-            return body, word[len(body):]
+        if len(body) < len(word):
+            letter = normalize("NFC", body.decode()[-1:]).lower()
+            if len(letter) == 1 and letter.isalpha():
+                return body, word[len(body):]
         return word, b""
 
     def learn(self, parts: set[bytes]) -> None:
-        # A plain ASCII word reaches the vocabulary as it is; others are normalised and split first.
-        plain = {part for part in parts if part.isalpha()}
-        tokenize = self.tokenizer.model.tokenize
-        self.parts.update((part, array("I", [token.id for token in tokenize(part.decode())]).tobytes())
-                          for part in plain)
-        others = [*(parts - plain)]
-        encoded = self.tokenizer.encode_batch_fast([part.decode() for part in others], add_special_tokens=False)
-        self.parts.update((part, array("I", e.ids).tobytes()) for part, e in zip(others, encoded))
+        # A word of letters that normalising leaves alone reaches the vocabulary as its bytes' letters.
+        tokenize, others = self.tokenizer.model.tokenize, []
+        for part in parts:
+            text = part.decode()
+            if part.isalpha() or text.isalpha() and is_normalized("NFC", text) and text.lower() == text:
+                tokens = tokenize(part.decode("latin-1").translate(self.letters))
+                self.parts[part] = array("I", [token.id for token in tokens]).tobytes()
+            else:
+                others.append((part, text))
+        encoded = self.tokenizer.encode_batch_fast([text for _, text in others], add_special_tokens=False)
+        self.parts.update((part, array("I", e.ids).tobytes()) for (part, _), e in zip(others, encoded))
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
