@@ -14,6 +14,7 @@ from paddock.lake import Lake
 from paddock.plans import compaction, quarantine, repairs
 from paddock.plans import ingest as I
 from paddock.sinks.tables import drop_partitions_and_append, overwrite_partitions, write_table
+from paddock.staging import remove_staged, staged
 from paddock.streaming.standings import standings_of_landed
 from tests.test_delivery_jobs import delivery, result, snapshot_of, write
 
@@ -172,3 +173,22 @@ def test_standings_follow_the_stream_over_restarts(spark, raw, tmp_path):
         assert rows_of(got) == rows_of(spark.table(want.table("driver_standings")).select(*got.columns))
     # Without a new delivery nothing changes.
     assert rows_of(standings_of_landed(spark, lake, landing, str(tmp_path / "checkpoint"))) == rows_of(got)
+
+
+def test_undoing_a_delivery_restores_entries_without_a_race(spark, raw):
+    lake, lost = Lake.fresh(spark, "no_race"), place(90, 1, 3).replace('"raceId": 1', '"raceId": null')
+    for date in DATES[:2]:
+        with open(f"{raw}/{date}/results.json", "a", encoding="utf-8") as file:
+            file.write(lost + "\n")
+        I.process_delivery(spark, lake, raw, date)
+    repairs.rollback_delivery(spark, lake, raw, [*DATES[:2]], DATES[1])
+    stored = {(row.race_id, row.result_id): row.file_date for row in spark.table(lake.table("results")).collect()}
+    assert stored == dict.fromkeys([(1, 1), (1, 2), (2, 3), (None, 90)], DATES[0])
+
+
+def test_staged_tables_are_removed(spark):
+    rows = staged(spark.range(3), "kept-for-now")
+    folder, = {os.path.dirname(path.removeprefix("file://")) for path in rows.inputFiles()}
+    assert rows.count() == 3 and os.path.isdir(folder)
+    assert remove_staged(spark) > 0
+    assert not os.path.exists(folder) and remove_staged(spark) == 0
