@@ -194,7 +194,7 @@ def link_embeddings(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
         "leaf", F.explode("leaves"))
     schema = "vec_id long, root long, links long"
     compare = partial(links_in_leaf, cosine=cosine, schema=arrow_schema(schema))
-    links = staged(compare_in_groups(routed, "leaf", "vec_id", "vec_id", compare, schema), "embedding-links")
+    links = staged(compare_in_groups(routed, "leaf", "vec_id", compare, schema), "embedding-links")
     components = connected_components(links.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
     counts = links.groupBy("vec_id").agg(F.sum("links").alias("links"))
 

@@ -12,19 +12,20 @@ part keeps its best row, and one row per part settles the group.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.staging import staged
 
-
 #: Characters of a text that take part in choosing splitters.
 SPLITTER_CHARS = 32
 #: Copies that one part of a group holds, about.
 PART_ROWS = 1000
-#: The most frequent texts that are split; any other has fewer copies than
-#: this fraction of the rows.
-SPLIT_TEXTS = 1000
+#: In a very large table, a part holds up to this fraction of all rows instead.  Fewer
+#: texts than its inverse can have more copies, so those to be split fit in a broadcast.
+PART_SHARE = 1e-5
 
 
 def as_text(text: Column) -> Column:
@@ -42,13 +43,13 @@ def mark_exact_copies(documents: DataFrame, normalise=as_text, keep: str = "larg
     text).  A null doc_id stays only if its group has no other; of rows that
     repeat a doc_id and a text, exactly one is kept.
     """
+    part_rows = max(PART_ROWS, math.ceil(documents.count() * PART_SHARE))
     rows = documents.select("doc_id", normalise(F.col("text")).alias("text")).withColumn(
         "text_hash", F.xxhash64("text"))
     frequent = (
         rows.groupBy("text_hash").agg(F.count("*").alias("copies"))
-        .where(F.col("copies") > PART_ROWS)
-        .orderBy(F.desc("copies"), "text_hash").limit(SPLIT_TEXTS)
-        .select("text_hash", F.ceil(F.col("copies") / PART_ROWS).alias("parts"))
+        .where(F.col("copies") > part_rows)
+        .select("text_hash", F.ceil(F.col("copies") / part_rows).alias("parts"))
     )
     parts = F.coalesce("parts", F.lit(1))
     keyed = (

@@ -13,25 +13,49 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 1500
 
 
-def compare_in_groups(rows: DataFrame, group: str, member: str, label: str,
-                      compare: Callable[[dict[str, np.ndarray]], pa.RecordBatch | None], schema: str) -> DataFrame:
-    """Call ``compare`` for every pair of blocks of every group that has two labels.
+def compare_in_groups(rows: DataFrame, group: str, member: str,
+                      compare: Callable[[dict[str, np.ndarray]], pa.RecordBatch | None], schema: str,
+                      label: str | None = None) -> DataFrame:
+    """Call ``compare`` for every pair of blocks of every group of two members or more.
 
     Members of a group are dealt into blocks by a hash of ``member``, and each pair
     of blocks is a task's business of its own, so one large group spreads over the
     cluster.  ``compare`` gets the columns as arrays, with ``block`` telling the two
     blocks apart; where it holds two, only pairs across them are new.
+
+    With ``label``, only members of different labels have to meet.  Groups of one label
+    are left out, and in a group of several blocks those of its most frequent label meet
+    the blocks of the others, but not each other: each of its rows is sent once for every
+    ``BLOCK_ROWS`` rows of other labels.
     """
-    sizes = (rows.groupBy(group)
-             .agg(F.count("*").alias("rows"), F.min(label).alias("first"), F.max(label).alias("last"))
-             .where("first <> last").select(group, F.ceil(F.col("rows") / BLOCK_ROWS).alias("blocks")))
-    tiles = (
-        rows.join(sizes, group)
-        .withColumn("block", F.pmod(F.xxhash64(member), "blocks"))
-        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-        .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-        .drop("blocks", "other")
-    )
+    if label is None:
+        sizes = (rows.groupBy(group)
+                 .agg(F.count("*").alias("rows"), F.min(member).alias("first"), F.max(member).alias("last"))
+                 .where("first <> last").select(group, F.ceil(F.col("rows") / BLOCK_ROWS).alias("blocks")))
+        dealt = rows.join(sizes, group).withColumn("block", F.pmod(F.xxhash64(member), "blocks")).withColumn(
+            "other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    else:
+        several = F.col("rows") > BLOCK_ROWS
+        sizes = (
+            rows.groupBy(group, label).agg(F.count("*").alias("n")).groupBy(group)
+            .agg(F.sum("n").alias("rows"), F.max(F.struct("n", F.col(label).alias("label"))).alias("main"))
+            .where("main.n < rows")
+            .select(group, F.when(several, F.col("main.label")).alias("main"),
+                    F.when(several, F.ceil((F.col("rows") - F.col("main.n")) / BLOCK_ROWS)).otherwise(1).alias("blocks"),
+                    F.when(several, F.ceil(F.col("main.n") / BLOCK_ROWS)).otherwise(0).alias("main_blocks"))
+        )
+        is_main = F.col(label).eqNullSafe(F.col("main"))
+        hashed = F.xxhash64(member)
+        dealt = (
+            rows.join(sizes, group)
+            .withColumn("block", F.when(is_main, F.col("blocks") + F.pmod(hashed, F.greatest("main_blocks", F.lit(1))))
+                        .otherwise(F.pmod(hashed, "blocks")))
+            .withColumn("other", F.explode(F.sequence(
+                F.lit(0).cast("long"), F.col("blocks") - 1 + F.when(is_main, 0).otherwise(F.col("main_blocks")))))
+            .drop("main", "main_blocks")
+        )
+    tiles = dealt.withColumn("low", F.least("block", "other")).withColumn(
+        "high", F.greatest("block", "other")).drop("blocks", "other")
     tile = [group, "low", "high"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

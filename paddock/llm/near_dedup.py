@@ -7,7 +7,8 @@ differ in too many bits; the full sets decide.
 Equal sets are one row from the start.  Large groups of similar documents are not
 paired in full: each document is compared with the best of a few hubs, then with the
 closest document of another component, which joins most groups; then only pairs
-across the components found so far are compared.  Every pair of a band is thus either
+across the components found so far are compared, the largest of them staying in place.
+Every pair of a band is thus either
 connected, ruled out by its sketches, or verified.  A second bitmap, of the parities
 of the full set, rules out most pairs just under the threshold.
 """
@@ -239,7 +240,7 @@ def link_near_copies(documents: DataFrame, words: int = 5, percent: int = 80) ->
         )
         schema = "a long, b long, apart long"
         compare = partial(across_components, most=most, percent=percent, nearest=nearest, schema=arrow_schema(schema))
-        pairs = compare_in_groups(labelled, "band", "doc_id", "component", compare, schema)
+        pairs = compare_in_groups(labelled, "band", "doc_id", compare, schema, label="component")
         pairs = closest(pairs) if nearest else pairs.select("a", "b").distinct()
         links = links.unionByName(staged(verified(pairs, sets, percent), "links"))
     components = connected_components(links)

@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from paddock.staging import staged
 
-#: Key ranges of a source in the first level of the prefix sum.
-KEY_RANGES = 4096
+#: Ranges of keys in the first level of the prefix sum: parts of a step of the logarithm.
+#: The logarithm of an exponential key has a density of at most 1/e, whatever the quality
+#: weight, so a range holds about one in 2,800 documents of its source at most.
+RANGES_PER_STEP = 1024
 #: Weights of the sources in order of their names, repeating.
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -71,7 +73,8 @@ def draw_fitting(left: DataFrame, missing: DataFrame) -> DataFrame:
 
     Returns ``source``, ``taken`` (``doc_id`` and ``key`` of the drawn) and ``rest``, what is
     missing after them.  What is missing only shrinks, so of each size the first documents
-    are drawn, no more than fit together; only those are gathered.
+    are drawn, no more than fit together; only those are gathered.  Their number depends on what is
+    missing, which is less than the longest document, and not on the size of the source.
     """
     small = left.alias("d").join(missing.alias("m"), F.expr("d.source <=> m.source")).where(
         "size <= missing").select("d.*", "missing")
@@ -82,8 +85,10 @@ def draw_fitting(left: DataFrame, missing: DataFrame) -> DataFrame:
     )
     first = small.alias("d").join(
         ranges.alias("r"), F.expr("d.source <=> r.source AND d.size = r.size AND d.key_range = r.key_range"), "left_semi")
+    by_key = Window.partitionBy("source", "size").orderBy("key", "doc_id")
     return (
         first.groupBy("source", "missing", "key", "doc_id").agg(F.sum("size").alias("size"))
+        .withColumn("place", F.row_number().over(by_key)).where("place * size <= missing")
         .groupBy("source", "missing").agg(F.sort_array(F.collect_list(F.struct("key", "doc_id", "size"))).alias("queue"))
         .withColumn("end", F.expr("""
             aggregate(queue, struct(missing AS rest, slice(queue, 1, 0) AS taken), (had, next) ->
@@ -99,17 +104,19 @@ def mix_sources(documents: DataFrame, weights=SOURCE_WEIGHTS, max_epochs: int =
 
     ``documents`` has ``doc_id``, ``text`` and ``source``.  Returns a row per
     input row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``,
-    ``copies`` (0 to ``max_epochs``) and ``taken`` (size times copies).  Keys
+    ``copies`` (0 to ``max_epochs``) and ``taken`` (size times copies).  ``quality`` gives the
+    positive weight of a document from its text, or from any other column, such as a
+    classifier's score.  Keys
     come from a hash of doc_id and ``seed``, so reruns agree and rows that repeat a doc_id
     are taken alike.  A null source is
     a source of its own; empty and null texts have size 0.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / float(1 << 53)
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / float(1 << 52)
     sized = documents.select(
         "doc_id", "source", size(F.col("text")).alias("size"),
         (-F.log(uniform) / quality(F.col("text"))).alias("key"))
     sized = staged(
-        sized.withColumn("key_range", F.floor((1 - F.exp(-F.col("key"))) * KEY_RANGES)), "source-mix")
+        sized.withColumn("key_range", F.floor(F.log("key") * RANGES_PER_STEP)), "source-mix")
 
     ranges = sized.groupBy("source", "key_range").agg(F.sum("size").alias("range_size"))
     sources = source_targets(

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.staging import staged
+
 
 def entry_intervals(changes: DataFrame) -> DataFrame:
     """Intervals in which entries are on their lists.
@@ -32,22 +34,43 @@ def entry_intervals(changes: DataFrame) -> DataFrame:
 URL_PARTS = r"(?s)^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#\\]*@)?(\[[^\]/?#\\]*\]|[^:/?#\\]*)[^/?#\\]*([^?#]*)"
 
 
-def url_keys(urls: DataFrame) -> DataFrame:
-    """Add ``entry``, one row for each entry that would match ``url``.
+def url_places(urls: DataFrame) -> DataFrame:
+    """Add ``host`` and ``path``, the parts of the path that are not empty, in lower case.
 
-    These are its host and every parent domain, and the host with each leading part
-    of the path.  Letter case is ignored.  URLs without a host match nothing; characters
-    that a strict parser rejects are taken as they are.
+    URLs without a host are left out; characters that a strict parser rejects are taken as
+    they are.
     """
     url = F.lower(F.btrim("url", F.lit(" \t\r\n")))
     host = F.rtrim(F.regexp_extract(url, URL_PARTS, 1), F.lit("."))
     path = F.filter(F.split(F.regexp_extract(url, URL_PARTS, 2), r"[/\\]"), lambda part: part != "")
-    parts = urls.withColumn("host", host).where("host <> ''").withColumn("path", path)
-    domains = F.expr("transform(sequence(1, size(split(host, '[.]'))),"
-                     " n -> array_join(slice(split(host, '[.]'), n, 1000000), '.'))")
-    folders = F.expr("transform(slice(sequence(0, size(path)), 2, size(path)),"
-                     " n -> concat(host, '/', array_join(slice(path, 1, n), '/')))")
-    return parts.withColumn("entry", F.explode(F.array_distinct(F.concat(domains, folders)))).drop("host", "path")
+    return urls.withColumn("host", host).where("host <> ''").withColumn("path", path)
+
+
+def listed_hosts(hosts: DataFrame, domains: DataFrame) -> DataFrame:
+    """The intervals of every ``host`` that is on a list itself or by a parent domain.
+
+    Only parent domains of as many labels as some entry has are looked up.
+    """
+    labels = F.size(F.split("entry", "[.]"))
+    fewest, most = domains.agg(F.min(labels), F.max(labels)).first()
+    names = F.split("host", "[.]")
+    lengths = F.filter(F.sequence(F.lit(fewest or 1), F.lit(most or 1)), lambda n: n <= F.size(names))
+    parents = F.transform(lengths, lambda n: F.array_join(F.slice(names, F.size(names) - n + 1, n), "."))
+    return hosts.withColumn("entry", F.explode(parents)).join(domains, "entry").select(
+        "host", "list_name", "since", "until")
+
+
+def listed_sections(places: DataFrame, sections: DataFrame) -> DataFrame:
+    """Rows of ``places`` with the intervals of every listed section that holds them.
+
+    A section is a host with the first parts of a path.  Paths are cut only on hosts that
+    have sections on a list, and no deeper than the deepest of these.
+    """
+    depth = F.size(F.split("entry", "/")) - 1
+    hosts = sections.groupBy(F.substring_index("entry", "/", 1).alias("host")).agg(F.max(depth).alias("depth"))
+    depths = F.filter(F.sequence(F.lit(1), F.col("depth")), lambda n: n <= F.size("path"))
+    folders = F.transform(depths, lambda n: F.concat_ws("/", "host", F.slice("path", 1, n)))
+    return places.join(hosts, "host").withColumn("entry", F.explode(folders)).join(sections, "entry")
 
 
 def filter_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
@@ -56,12 +79,19 @@ def filter_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     ``captures`` has ``url`` and ``fetched_at``; ``changes`` is described at
     :func:`entry_intervals`.  Returns the rows of ``captures`` with two more columns:
     ``lists``, the sorted names of lists that held a matching entry, and ``blocked``.
-    A null url or fetch time is never blocked.  Captures that repeat a url and time
-    are looked up once.
+    An entry is a host, which stands for its subdomains too, or a host with the first parts
+    of a path; letter case is ignored.  A null url or fetch time is never blocked.
+    Captures that repeat a url and time are looked up once, and parent domains once for
+    each host.
     """
-    times = captures.select("url", "fetched_at").dropna().distinct()
+    intervals = staged(entry_intervals(changes), "list-intervals")
+    sections = F.contains("entry", F.lit("/"))
+    places = url_places(captures.select("url", "fetched_at").dropna().distinct())
+    hosts = staged(listed_hosts(places.select("host").distinct(), intervals.where(~sections)), "listed-hosts")
+    found = ["url", "fetched_at", "list_name", "since", "until"]
     matches = (
-        url_keys(times).join(entry_intervals(changes), "entry")
+        places.join(hosts, "host").select(found)
+        .unionByName(listed_sections(places, intervals.where(sections)).select(found))
         .where("since <= fetched_at AND (until IS NULL OR fetched_at < until)")
         .groupBy("url", "fetched_at").agg(F.sort_array(F.collect_set("list_name")).alias("lists"))
     )
