@@ -20,6 +20,8 @@ from paddock.workers import share_package
 BLOCK_DRIVERS = 2000
 #: Strengths are settled when none changes by more than this share.
 SETTLED = 1e-8
+#: Rounds whose solutions are mixed for the next one.
+MIXED_ROUNDS = 15
 
 
 def driver_strength(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
@@ -70,23 +72,45 @@ def solve_strengths(drivers: DataFrame, meetings: DataFrame, block_drivers: int
 
     Drivers of an era meet mostly each other, so they form blocks.  Each block is solved
     exactly with the others' strengths held, again and again until all are settled.
+    Blocks that share many races would settle slowly, so each round starts from the mix
+    of earlier solutions whose changes cancel out best (Anderson acceleration).
     """
     share_package(drivers.sparkSession)
     blocks = math.ceil(drivers.count() / block_drivers)
     # One row per driver, so a window over all of them is small.
-    current = staged(drivers.select(
-        "driver_id", "wins", F.lit(0.0).alias("log_strength"),
-        F.ntile(max(blocks, 1)).over(Window.orderBy("first_race", "driver_id")).alias("block")), "strengths")
-    own = current.select("driver_id", "wins", "block")
+    own = staged(drivers.select("driver_id", "wins", F.ntile(max(blocks, 1)).over(
+        Window.orderBy("first_race", "driver_id")).alias("block")), "strength-blocks")
+    current, rounds, number = own.withColumn("log_strength", F.lit(0.0)), None, 0
     while True:
         rivals = current.select(F.col("driver_id").alias("rival_id"), F.col("block").alias("rival_block"),
                                 F.col("log_strength").alias("rival_strength"))
         rows = current.join(meetings.join(rivals, "rival_id"), "driver_id", "left")
-        solved = staged(rows.groupBy("block").applyInPandas(
-            solve_block, "driver_id long, log_strength double, change double"), "strengths")
-        if blocks <= 1 or solved.agg(F.max("change")).first()[0] < SETTLED:
-            return solved.select("driver_id", F.exp("log_strength").alias("strength"))
-        current = own.join(solved.drop("change"), "driver_id")
+        solved = rows.groupBy("block").applyInPandas(solve_block, "driver_id long, log_strength double, change double")
+        latest = solved.select("driver_id", F.array(F.struct("log_strength", "change")).alias("rounds"))
+        if number:
+            latest = latest.join(rounds.withColumnRenamed("rounds", "earlier"), "driver_id").select(
+                "driver_id", F.slice(F.concat("rounds", "earlier"), 1, MIXED_ROUNDS).alias("rounds"))
+        rounds, number = staged(latest, "strengths"), min(number + 1, MIXED_ROUNDS)
+        of_round = lambda n, name: F.col("rounds")[n][name]
+        if blocks > 1:
+            # Only sums over all drivers leave the tasks.
+            largest, *products = rounds.agg(F.max(F.abs(of_round(0, "change"))), *(
+                F.sum(of_round(i, "change") * of_round(j, "change")) for i in range(number) for j in range(number))).first()
+        if blocks <= 1 or largest < SETTLED:
+            return rounds.select("driver_id", F.exp(of_round(0, "log_strength")).alias("strength"))
+        shares = mixing_shares(np.array(products).reshape(number, number))
+        mixed = sum(of_round(n, "log_strength") * share for n, share in enumerate(shares))
+        current = own.join(rounds.select("driver_id", mixed.alias("log_strength")), "driver_id")
+
+
+def mixing_shares(products: np.ndarray) -> list[float]:
+    """Shares, 1 in all, of the rounds' solutions for which the changes they made cancel out best.
+
+    ``products`` holds the inner product of every two rounds' changes.
+    """
+    scale = 1 / np.sqrt(products.diagonal())
+    shares = scale * (np.linalg.pinv(products * np.outer(scale, scale), rcond=1e-13, hermitian=True) @ scale)
+    return (shares / shares.sum()).tolist()
 
 
 def solve_block(rows: pd.DataFrame) -> pd.DataFrame:
@@ -117,10 +141,10 @@ def solve_block(rows: pd.DataFrame) -> pd.DataFrame:
                  + np.bincount(row, outside_races * outer * (1 - outer), len(drivers)))
         step = np.linalg.solve(np.diag(slope) - coupling, wins + 1 - expected)
         strengths += step / max(1, np.abs(step).max())  # a long step could overshoot
-        if np.abs(step).max() < 1e-13:
+        if np.abs(step).max() < 1e-8:  # the error left is about the square of the last step
             break
     return pd.DataFrame({"driver_id": drivers["driver_id"], "log_strength": strengths,
-                         "change": np.abs(strengths - before)})
+                         "change": strengths - before})
 
 
 def driver_distance(spark: SparkSession, root: str, as_of: str | None = None, start: int = 2) -> DataFrame:

@@ -88,6 +88,26 @@ def test_strengths_solve_their_definition(spark, tmp_path, monkeypatch, block_dr
     assert {driver: row.strength for driver, row in got.items()} == pytest.approx(strength, rel=1e-6)
 
 
+def test_strengths_settle_soon_in_blocks_that_share_most_races(spark, tmp_path, monkeypatch):
+    chance = random.Random(4)
+    races = [{driver: place for place, driver in enumerate(chance.sample(range(1, 25), 6))} for _ in range(120)]
+    folder = write_results(spark, tmp_path, [
+        (10 * n + k, n, driver, 1, place, "2021-01-01") for n, race in enumerate(races)
+        for k, (driver, place) in enumerate(race.items())])
+    rounds = []
+
+    def staged(rows, purpose):
+        rounds.append(purpose)
+        assert rounds.count("strengths") <= 20
+        return rivals_staged(rows, purpose)
+
+    rivals_staged = rivals.staged
+    monkeypatch.setattr(rivals, "staged", staged)
+    monkeypatch.setattr(rivals.solve_strengths, "__defaults__", (6,))
+    got = {row.driver_id: row.strength for row in rivals.driver_strength(spark, folder).collect()}
+    assert got == pytest.approx(strengths_by_iteration(races)[1], rel=1e-6)
+
+
 def test_cuts_equal_exhaustive_search():
     chance = random.Random(9)
 
