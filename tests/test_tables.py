@@ -4,6 +4,7 @@ import uuid
 
 import pytest
 
+from paddock.lake import LISTING_TASKS, Lake, session_settings
 from paddock.sinks.tables import create_table_as_select
 
 
@@ -15,3 +16,11 @@ def test_failed_query_leaves_the_earlier_table(spark):
     assert spark.table(name).count() == 3
     create_table_as_select(spark, name, spark.table(name).where("id > 0"))
     assert {row.id for row in spark.table(name).collect()} == {1, 2}
+
+
+@pytest.mark.parametrize("chosen", ["10000", "77"])
+def test_race_folders_are_listed_by_few_tasks(spark, chosen):
+    with session_settings(spark, {LISTING_TASKS: chosen}):
+        Lake.fresh(spark, "listed")
+        tasks = 4 * spark.sparkContext.defaultParallelism if chosen == "10000" else 77
+        assert spark.conf.get(LISTING_TASKS) == str(tasks)
