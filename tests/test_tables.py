@@ -1,11 +1,13 @@
 """Writers of tables, on made-up rows."""
 
+import threading
 import uuid
 
 import pytest
 
 from paddock.lake import LISTING_TASKS, Lake, session_settings
-from paddock.sinks.tables import create_table_as_select
+from paddock.plans import compaction
+from paddock.sinks.tables import create_table_as_select, write_table
 
 
 def test_failed_query_leaves_the_earlier_table(spark):
@@ -24,3 +26,14 @@ def test_race_folders_are_listed_by_few_tasks(spark, chosen):
         Lake.fresh(spark, "listed")
         tasks = 4 * spark.sparkContext.defaultParallelism if chosen == "10000" else 77
         assert spark.conf.get(LISTING_TASKS) == str(tasks)
+
+
+def test_races_change_to_their_merged_files_at_the_same_time(spark, monkeypatch):
+    lake, together = Lake.fresh(spark, "merged_at_once"), threading.Barrier(2, timeout=60)
+    entries = spark.createDataFrame([(1, 1), (2, 2)], "result_id long, race_id long")
+    write_table(entries, lake.table("results"), "errorifexists", ["race_id"])
+    entries.write.insertInto(lake.table("results"))
+    clause = compaction.partition_clause
+    monkeypatch.setattr(compaction, "partition_clause", lambda values: (together.wait(), clause(values))[1])
+    assert compaction.compact_table(spark, lake, "results") == 2
+    assert sorted(map(tuple, spark.table(lake.table("results")).collect())) == [(1, 1), (1, 1), (2, 2), (2, 2)]
