@@ -51,7 +51,9 @@ def check_delivery(spark: SparkSession, root: str) -> DataFrame:
     orphans = lambda rows: F.sum(F.when(F.col("known").isNull(), F.col(rows)).otherwise(0))
     frames = []
     for t in FACTS:
-        rows = log.raw(t)
+        # Equal rows share delivery, race and driver.  Dealt by these, the rows are shuffled once for
+        # all the counts below, and the laps of a driver stay together, which compresses well.
+        rows = log.raw(t).repartition("file_date", "raceId", "driverId")
         entries = (rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
                    .groupBy("file_date", "raceId", "driverId")
                    .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("different")))

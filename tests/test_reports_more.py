@@ -1,6 +1,7 @@
 """Race analytics, audits, calendar joins and storage round trips."""
 
 import math
+import re
 
 import duckdb
 import pytest
@@ -186,3 +187,9 @@ def test_corrections_of_a_race_sent_again(spark, tmp_path):
     got = sorted(map(tuple, H.result_corrections(spark, str(tmp_path)).collect()))
     assert got == [("d2", 1, 1, 1, "changed", 1, 2, 10.0, 8.0), ("d2", 1, 2, 2, "removed", 2, None, 8.0, None),
                    ("d2", 1, 3, 3, "added", None, 1, None, 10.0)]
+
+
+def test_delivery_check_shuffles_rows_by_race_and_driver_only(spark, tiny_dir):
+    plan = AU.check_delivery(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert dealt and not any(re.search("milliseconds|position|lap", columns) for columns in dealt)
