@@ -1,5 +1,6 @@
 """Writers of tables, on made-up rows."""
 
+import os
 import threading
 import uuid
 
@@ -7,7 +8,7 @@ import pytest
 
 from paddock.lake import LISTING_TASKS, Lake, session_settings
 from paddock.plans import compaction
-from paddock.sinks.tables import create_table_as_select, write_table
+from paddock.sinks.tables import create_table_as_select, drop_partitions_and_append, overwrite_partitions, write_table
 
 
 def test_failed_query_leaves_the_earlier_table(spark):
@@ -37,3 +38,19 @@ def test_races_change_to_their_merged_files_at_the_same_time(spark, monkeypatch)
     monkeypatch.setattr(compaction, "partition_clause", lambda values: (together.wait(), clause(values))[1])
     assert compaction.compact_table(spark, lake, "results") == 2
     assert sorted(map(tuple, spark.table(lake.table("results")).collect())) == [(1, 1), (1, 1), (2, 2), (2, 2)]
+
+
+@pytest.mark.parametrize("replacing", [True, False])
+def test_race_folders_hold_data_files_alone(spark, replacing):
+    lake = Lake.fresh(spark, "race_folders")
+    name, first = lake.table("results"), [(1, 1), (2, 1), (3, 2)]
+    for rows in (first, [(4, 1)]):
+        entries = spark.createDataFrame(rows, "result_id long, race_id long")
+        if replacing:
+            overwrite_partitions(spark, entries, name, ["race_id"])
+        else:
+            drop_partitions_and_append(spark, entries, name, "race_id")
+    for race in (1, 2):
+        file, = os.listdir(f"{lake.location(lake.processed)}/results/race_id={race}")
+        assert file.endswith(".parquet")
+    assert sorted(map(tuple, spark.table(name).collect())) == [(3, 2), (4, 1)]
