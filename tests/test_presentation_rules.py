@@ -212,3 +212,16 @@ def test_loaded_state_neither_sorts_nor_shuffles_fact_rows(spark, small_dir, cap
     plan = capsys.readouterr().out
     assert "BroadcastHashJoin" in plan
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_both_standings_share_one_read_of_the_race_files(spark, monkeypatch):
+    lake, read = Lake.fresh(spark, "one_read"), []
+    rows = race_rows(spark, [(1, 2000, "R1", "A", "X", "T", 10.0, 1, "d"), (2, 2001, "R2", "B", "X", "T", 8.0, 2, "d")])
+    overwrite_partitions(spark, rows, lake.table("race_results"), ["race_year", "race_id"])
+    compute = P.standings
+    monkeypatch.setattr(P, "standings", lambda rows, keys: (read.append(rows.inputFiles()), compute(rows, keys))[1])
+    refreshed = P.refresh_standings(spark, lake, seasons=rows)
+    assert len(read) == 2 and read[0] == read[1] != []
+    assert not any("/race_results/" in path for path in read[0])
+    assert sorted((r.race_year, r.driver_name, r.total_points) for r in refreshed.collect()) == [
+        (2000, "A", 10.0), (2001, "B", 8.0)]
