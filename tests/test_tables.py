@@ -8,6 +8,7 @@ import pytest
 
 from paddock.lake import LISTING_TASKS, Lake, session_settings
 from paddock.plans import compaction
+from paddock.sinks import tables
 from paddock.sinks.tables import create_table_as_select, drop_partitions_and_append, overwrite_partitions, write_table
 
 
@@ -54,3 +55,42 @@ def test_race_folders_hold_data_files_alone(spark, replacing):
         file, = os.listdir(f"{lake.location(lake.processed)}/results/race_id={race}")
         assert file.endswith(".parquet")
     assert sorted(map(tuple, spark.table(name).collect())) == [(3, 2), (4, 1)]
+
+
+def stored(spark, name):
+    return sorted(map(tuple, spark.table(name).select("result_id", "race_id").collect()), key=str)
+
+
+def test_race_folders_are_written_without_a_process_for_each(spark):
+    lake, schema = Lake.fresh(spark, "quick_folders"), "result_id long, race_id long"
+    # Hadoop's writer would start a process to give every folder this mask.
+    with session_settings(spark, {"fs.permissions.umask-mode": "077"}):
+        overwrite_partitions(spark, spark.createDataFrame([(1, 1), (2, None)], schema), lake.table("results"), ["race_id"])
+    folder = f"{lake.location(lake.processed)}/results"
+    os.mkdir(f"{folder}/expected")
+    for race in ("1", "__HIVE_DEFAULT_PARTITION__"):
+        assert os.stat(f"{folder}/race_id={race}").st_mode == os.stat(f"{folder}/expected").st_mode
+    assert stored(spark, lake.table("results")) == [(1, 1), (2, None)]
+
+
+def test_a_load_replaces_what_an_interrupted_one_left(spark, monkeypatch):
+    lake, schema = Lake.fresh(spark, "interrupted"), "result_id long, race_id long"
+    name, load = lake.table("results"), lambda rows: overwrite_partitions(spark, spark.createDataFrame(rows, schema), name, ["race_id"])
+    load([(1, 1)])
+    with monkeypatch.context() as patched:
+        register = tables.register_partitions
+        patched.setattr(tables, "register_partitions", lambda *a: register(*a) if not a[2] else 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            load([(2, 2), (3, None)])
+    for _ in range(2):
+        load([(4, 2), (5, None)])
+        assert stored(spark, name) == [(1, 1), (4, 2), (5, None)]
+    assert not [entry for entry in os.listdir(f"{lake.location(lake.processed)}/results") if entry.startswith("_load")]
+
+
+def test_many_races_and_races_of_many_rows_are_written_whole(spark):
+    lake = Lake.fresh(spark, "many_races")
+    rows = spark.range(30_000).selectExpr("id AS result_id", "if(id % 2 = 0, 0, id % 3001) AS race_id")
+    overwrite_partitions(spark, rows, lake.table("results"), ["race_id"])
+    table = spark.table(lake.table("results"))
+    assert table.count() == 30_000 and table.exceptAll(rows.select(*table.columns)).isEmpty()
