@@ -7,7 +7,7 @@ import uuid
 import pytest
 
 from paddock.lake import LISTING_TASKS, Lake, session_settings
-from paddock.plans import compaction
+from paddock.plans import compaction, ingest
 from paddock.sinks import tables
 from paddock.sinks.tables import create_table_as_select, drop_partitions_and_append, overwrite_partitions, write_table
 
@@ -30,6 +30,25 @@ def test_race_folders_are_listed_by_few_tasks(spark, chosen):
         assert spark.conf.get(LISTING_TASKS) == str(tasks)
 
 
+def test_settings_return_after_overlapping_blocks(spark):
+    key = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(key, None)
+    first, second = session_settings(spark, {key: "1k"}), session_settings(spark, {key: "2k"})
+    first.__enter__()
+    second.__enter__()
+    first.__exit__(None, None, None)
+    assert spark.conf.get(key) == "2k"
+    second.__exit__(None, None, None)
+    assert spark.conf.get(key, None) == before
+
+
+def test_datasets_of_a_delivery_are_loaded_at_the_same_time(spark, monkeypatch):
+    together = threading.Barrier(8, timeout=60)
+    monkeypatch.setattr(ingest, "read_delivery", lambda *_: spark.range(1))
+    monkeypatch.setattr(ingest, "load_rows", lambda *_: together.wait())
+    assert len(ingest.load_delivery(spark, Lake.fresh(spark, "loaded_at_once"), "unused", "2021-03-21")) == 8
+
+
 def test_races_change_to_their_merged_files_at_the_same_time(spark, monkeypatch):
     lake, together = Lake.fresh(spark, "merged_at_once"), threading.Barrier(2, timeout=60)
     entries = spark.createDataFrame([(1, 1), (2, 2)], "result_id long, race_id long")
